@@ -50,8 +50,13 @@ def only_complete(raw: DataFrame, sync_run: DataFrame) -> DataFrame:
     return raw.join(complete_runs(sync_run), "run_id", "left_semi")
 
 
-def _landing() -> list[Column]:
-    return [F.col(c) for c in _LANDING]
+# Columns with this prefix ride along through projection and deduplication
+# (lineage checksums computed on the raw row, for example).
+PASSTHROUGH = "_lineage_"
+
+
+def _landing(raw: DataFrame) -> list[Column]:
+    return [F.col(c) for c in _LANDING] + [F.col(c) for c in raw.columns if c.startswith(PASSTHROUGH)]
 
 
 def _modified() -> Column:
@@ -62,7 +67,7 @@ def _project_gl(raw: DataFrame) -> DataFrame:
     amount = money_or_zero(field("AMOUNT"))
     posting = parse_date(field("BATCH_DATE", "ENTRY_DATE"))
     return raw.select(
-        *_landing(),
+        *_landing(raw),
         field("RECORDNO", "RECORDID").alias("external_id"),
         posting.alias("posting_date"),
         field("DOCNUMBER", "DOCUMENT").alias("document_number"),
@@ -86,7 +91,7 @@ def _project_gl(raw: DataFrame) -> DataFrame:
 def _project_coa(raw: DataFrame) -> DataFrame:
     parent = field("PARENTID")
     return raw.select(
-        *_landing(),
+        *_landing(raw),
         field("ACCOUNTNO").alias("account_number"),
         field("TITLE", "DESCRIPTION").alias("account_name"),
         account_type(field("ACCOUNTTYPE")).alias("account_type"),
@@ -100,7 +105,7 @@ def _project_coa(raw: DataFrame) -> DataFrame:
 def _project_tb(raw: DataFrame) -> DataFrame:
     as_of = F.coalesce(parse_date(field("ASOFDATE")), F.to_date(F.col("extracted_at")))
     return raw.select(
-        *_landing(),
+        *_landing(raw),
         as_of.alias("as_of_date"),
         field("ACCOUNTNO").alias("account_number"),
         field("ACCOUNTTITLE", "TITLE").alias("account_name"),
@@ -116,7 +121,7 @@ def _project_invoice(raw: DataFrame, party: str, party_id: str, party_name: str,
     total = money_or_zero(field("TOTALDUE"))
     paid = money_or_zero(field("TOTALPAID", paid_alt))
     return raw.select(
-        *_landing(),
+        *_landing(raw),
         field("RECORDNO").alias("external_id"),
         field(party_id).alias(f"{party}_code"),
         field(party_name).alias(f"{party}_name"),
@@ -149,7 +154,7 @@ def _address() -> Column:
 def _project_party(raw: DataFrame, party: str, party_id: str, with_credit: bool) -> DataFrame:
     extra = [parse_money(field("CREDITLIMIT")).alias("credit_limit")] if with_credit else []
     return raw.select(
-        *_landing(),
+        *_landing(raw),
         field(party_id).alias(f"{party}_code"),
         field("NAME", "DISPLAYCONTACT_COMPANYNAME").alias(f"{party}_name"),
         F.when(is_active_status(F.col("STATUS")), "active").otherwise("inactive").alias("status"),

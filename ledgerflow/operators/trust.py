@@ -122,7 +122,7 @@ def gate_outcome(scores: DataFrame, decision: DataFrame) -> DataFrame:
     return j.select("run_id", "tenant_id", "composite", "verdict", status.alias("gate_status"))
 
 
-def _certificate_payload() -> Column:
+def certificate_payload() -> Column:
     return sorted_json([
         ("certificate_id", json_string("certificate_id")),
         ("composite_score", json_double("composite_score")),
@@ -145,14 +145,14 @@ def sign_certificates(gate: DataFrame, hashes: DataFrame, key: bytes) -> DataFra
         .alias("certificate_id"),
         "run_id", "tenant_id", F.col("composite").alias("composite_score"), "verdict", "evidence_hash",
     )
-    return base.withColumn("signature", hmac_sha256_hex(_certificate_payload(), key))
+    return base.withColumn("signature", hmac_sha256_hex(certificate_payload(), key))
 
 
 def verify_certificates(certificates: DataFrame, key: bytes) -> DataFrame:
     """Recompute every stored certificate's signature under ``key`` and compare."""
     return certificates.select(
         "certificate_id", "run_id",
-        F.coalesce(hmac_sha256_hex(_certificate_payload(), key) == F.col("signature"), F.lit(False)).alias("is_valid"),
+        F.coalesce(hmac_sha256_hex(certificate_payload(), key) == F.col("signature"), F.lit(False)).alias("is_valid"),
     )
 
 

@@ -182,6 +182,7 @@ class Normaliser:
     id_col: str                      # '' in this column means the record has no source id
     key: tuple[str, ...]             # natural key of the contract table
     columns: tuple[str, ...]         # output columns, in order
+    key_exprs: Callable[[], dict[str, Column]]  # how to derive the key columns from raw fields
     drop_missing_id: bool = True
 
     def typed(self, raw: DataFrame) -> DataFrame:
@@ -191,16 +192,27 @@ class Normaliser:
     def accepted(self, typed: DataFrame) -> DataFrame:
         return typed.filter(F.col(self.id_col) != "") if self.drop_missing_id else typed
 
+    def _latest_raw(self, raw: DataFrame, key: tuple[str, ...]) -> DataFrame:
+        """Latest raw version per key, choosing on cheaply derived keys before any parsing.
+
+        Only the key, the modification stamp and the landing time are derived
+        before the shuffle; the full typed projection then runs after it, in
+        parallel tasks and only on the surviving versions.
+        """
+        keyed = raw.withColumns({**self.key_exprs(), "_modified": parse_modified(F.col("WHENMODIFIED"))
+                                 if "WHENMODIFIED" in raw.columns else F.lit(None).cast("timestamp")})
+        if self.drop_missing_id:
+            keyed = keyed.filter(F.col(self.id_col) != "")
+        return latest_version(keyed, key)
+
     def current(self, raw: DataFrame, sync_run: DataFrame) -> DataFrame:
         """The contract table: complete runs only, latest version per natural key."""
-        typed = self.accepted(self.typed(only_complete(raw, sync_run)))
-        return latest_version(typed, self.key).select(*self.columns)
+        return self.project(self._latest_raw(only_complete(raw, sync_run), self.key)).select(*self.columns)
 
     def batches(self, raw: DataFrame) -> DataFrame:
         """Every run's batch: all runs, versions collapsed only within a run."""
-        typed = self.accepted(self.typed(raw))
         key = tuple(dict.fromkeys(("run_id",) + self.key))
-        return latest_version(typed, key).select(*self.columns)
+        return self.project(self._latest_raw(raw, key)).select(*self.columns)
 
 
 def latest_version(typed: DataFrame, key: tuple[str, ...] | list[str]) -> DataFrame:
@@ -249,20 +261,32 @@ def _party_columns(party: str, extra: tuple[str, ...] = ()) -> tuple[str, ...]:
     ) + extra
 
 
+def _tb_key() -> dict[str, Column]:
+    return {
+        "as_of_date": F.coalesce(parse_date(field("ASOFDATE")), F.to_date(F.col("extracted_at"))),
+        "account_number": field("ACCOUNTNO"),
+    }
+
+
 GL = Normaliser("raw_gl_detail", "gl_entry", _project_gl, "external_id",
-                ("tenant_id", "connection_id", "external_id"), GL_COLUMNS)
+                ("tenant_id", "connection_id", "external_id"), GL_COLUMNS,
+                lambda: {"external_id": field("RECORDNO", "RECORDID")})
 COA = Normaliser("raw_gl_account", "chart_of_accounts", _project_coa, "account_number",
-                 ("tenant_id", "account_number"), COA_COLUMNS)
+                 ("tenant_id", "account_number"), COA_COLUMNS, lambda: {"account_number": field("ACCOUNTNO")})
 TB = Normaliser("raw_trial_balance", "trial_balance", _project_tb, "account_number",
-                ("tenant_id", "connection_id", "as_of_date", "account_number"), TB_COLUMNS, drop_missing_id=False)
+                ("tenant_id", "connection_id", "as_of_date", "account_number"), TB_COLUMNS, _tb_key,
+                drop_missing_id=False)
 AP = Normaliser("raw_ap_bill", "ap_invoice", _project_ap, "external_id",
-                ("tenant_id", "connection_id", "external_id"), _invoice_columns("vendor"))
+                ("tenant_id", "connection_id", "external_id"), _invoice_columns("vendor"),
+                lambda: {"external_id": field("RECORDNO")})
 AR = Normaliser("raw_ar_invoice", "ar_invoice", _project_ar, "external_id",
-                ("tenant_id", "connection_id", "external_id"), _invoice_columns("customer"))
+                ("tenant_id", "connection_id", "external_id"), _invoice_columns("customer"),
+                lambda: {"external_id": field("RECORDNO")})
 VENDOR = Normaliser("raw_vendor", "vendor", _project_vendor, "vendor_code",
-                    ("tenant_id", "vendor_code"), _party_columns("vendor"))
+                    ("tenant_id", "vendor_code"), _party_columns("vendor"), lambda: {"vendor_code": field("VENDORID")})
 CUSTOMER = Normaliser("raw_customer", "customer", _project_customer, "customer_code",
-                      ("tenant_id", "customer_code"), _party_columns("customer", ("credit_limit",)))
+                      ("tenant_id", "customer_code"), _party_columns("customer", ("credit_limit",)),
+                      lambda: {"customer_code": field("CUSTOMERID")})
 
 NORMALISERS: dict[str, Normaliser] = {n.raw_table: n for n in (GL, COA, TB, AP, AR, VENDOR, CUSTOMER)}
 BY_TARGET: dict[str, Normaliser] = {n.target_table: n for n in NORMALISERS.values()}

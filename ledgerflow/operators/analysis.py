@@ -286,3 +286,34 @@ def close_checklist(
         (passed == len(CLOSE_CHECKS)).alias("ready_to_close"),
         F.round(passed.cast("decimal(10,0)") * 100 / len(CLOSE_CHECKS), 1).cast("double").alias("readiness_pct"),
     )
+
+
+def unbalanced_journals(gl: DataFrame) -> DataFrame:
+    """Journals (connection and document number) whose debits and credits do not net to zero."""
+    j = gl.groupBy("tenant_id", "connection_id", "document_number").agg(
+        F.count("*").cast("bigint").alias("lines"),
+        F.sum("debit_amount").cast(AMOUNT).alias("total_debit"),
+        F.sum("credit_amount").cast(AMOUNT).alias("total_credit"),
+    )
+    diff = (F.col("total_debit") - F.col("total_credit")).cast(AMOUNT)
+    return j.withColumn("difference", diff).filter(F.abs(F.col("difference")) >= F.lit(0.01))
+
+
+def backdated_postings(gl_versions: DataFrame, period_status: DataFrame) -> DataFrame:
+    """Ledger lines last modified after their fiscal period was closed or locked, per tenant and period.
+
+    ``gl_versions`` is the current ledger with each line's modification
+    instant in ``_modified``; period statuses are one small row per period.
+    """
+    closed = (
+        period_status.filter(F.col("status").isin("closed", "locked") & F.col("closed_at").isNotNull())
+        .dropDuplicates(["tenant_id", "fiscal_year", "fiscal_period"])
+        .select("tenant_id", "fiscal_year", "fiscal_period", "status", "closed_at")
+    )
+    late = gl_versions.join(closed, ["tenant_id", "fiscal_year", "fiscal_period"]).filter(
+        F.col("_modified") > F.col("closed_at"))
+    return late.groupBy("tenant_id", "fiscal_year", "fiscal_period", "status", "closed_at").agg(
+        F.count("*").cast("bigint").alias("backdated_lines"),
+        F.sum(F.col("debit_amount") - F.col("credit_amount")).cast(AMOUNT).alias("net_amount"),
+        F.max("_modified").alias("latest_modified"),
+    )

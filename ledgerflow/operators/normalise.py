@@ -192,7 +192,7 @@ class Normaliser:
     def accepted(self, typed: DataFrame) -> DataFrame:
         return typed.filter(F.col(self.id_col) != "") if self.drop_missing_id else typed
 
-    def _latest_raw(self, raw: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    def latest_raw(self, raw: DataFrame, key: tuple[str, ...]) -> DataFrame:
         """Latest raw version per key, choosing on cheaply derived keys before any parsing.
 
         Only the key, the modification stamp and the landing time are derived
@@ -207,12 +207,12 @@ class Normaliser:
 
     def current(self, raw: DataFrame, sync_run: DataFrame) -> DataFrame:
         """The contract table: complete runs only, latest version per natural key."""
-        return self.project(self._latest_raw(only_complete(raw, sync_run), self.key)).select(*self.columns)
+        return self.project(self.latest_raw(only_complete(raw, sync_run), self.key)).select(*self.columns)
 
     def batches(self, raw: DataFrame) -> DataFrame:
         """Every run's batch: all runs, versions collapsed only within a run."""
         key = tuple(dict.fromkeys(("run_id",) + self.key))
-        return self.project(self._latest_raw(raw, key)).select(*self.columns)
+        return self.project(self.latest_raw(raw, key)).select(*self.columns)
 
 
 def latest_version(typed: DataFrame, key: tuple[str, ...] | list[str]) -> DataFrame:

@@ -555,6 +555,193 @@ FROM (
 ) WHERE row_number <= 100
 """, "ap")
 
+UNBALANCED_JOURNALS_SQL = _with("""
+SELECT tenant_id, connection_id, document_number, CAST(count(*) AS BIGINT) AS lines,
+       CAST(sum(debit_amount) AS DECIMAL(28,2)) AS total_debit, CAST(sum(credit_amount) AS DECIMAL(28,2)) AS total_credit,
+       CAST(sum(debit_amount) - sum(credit_amount) AS DECIMAL(28,2)) AS difference
+FROM gl GROUP BY 1, 2, 3 HAVING abs(sum(debit_amount) - sum(credit_amount)) >= 0.01
+""", "gl")
+
+KPI_DSO_DPO_SQL = _with(f"""
+SELECT y.tenant_id, y.fiscal_year,
+       CASE WHEN y.rev / greatest(y.rev_days, 1) > 0
+            THEN round(coalesce(r.bal, 0)::DECIMAL(38,10) / (y.rev / greatest(y.rev_days, 1)), 1)::DOUBLE ELSE 0.0 END AS dso,
+       CASE WHEN y.exp / greatest(y.exp_days, 1) > 0
+            THEN round(coalesce(p.bal, 0)::DECIMAL(38,10) / (y.exp / greatest(y.exp_days, 1)), 1)::DOUBLE ELSE 0.0 END AS dpo
+FROM (
+  SELECT g.tenant_id, g.fiscal_year,
+         sum(credit_amount - debit_amount) FILTER (WHERE c.account_type = 'Revenue')::DECIMAL(38,10) AS rev,
+         count(DISTINCT posting_date) FILTER (WHERE c.account_type = 'Revenue') AS rev_days,
+         sum(debit_amount - credit_amount) FILTER (WHERE c.account_type = 'Expense')::DECIMAL(38,10) AS exp,
+         count(DISTINCT posting_date) FILTER (WHERE c.account_type = 'Expense') AS exp_days
+  FROM gl g LEFT JOIN coa c ON g.tenant_id = c.tenant_id AND g.account_number = c.account_number
+  WHERE g.fiscal_year IS NOT NULL GROUP BY 1, 2
+) y
+LEFT JOIN (SELECT tenant_id, sum(balance) AS bal FROM ar WHERE status IN ('open', 'partial') GROUP BY 1) r
+  ON y.tenant_id = r.tenant_id
+LEFT JOIN (SELECT tenant_id, sum(balance) AS bal FROM ap WHERE status IN ('open', 'partial') GROUP BY 1) p
+  ON y.tenant_id = p.tenant_id
+""", "gl", "coa", "ar", "ap")
+
+KPI_CURRENT_RATIO_WORKING_CAPITAL_SQL = _with(f"""
+SELECT t.tenant_id, CAST(coalesce(s.ca, 0) AS DECIMAL(28,2)) AS current_assets,
+       CAST(-coalesce(s.cl, 0) AS DECIMAL(28,2)) AS current_liabilities,
+       CAST(coalesce(s.ca, 0) + coalesce(s.cl, 0) AS DECIMAL(28,2)) AS working_capital,
+       CASE WHEN coalesce(s.cl, 0) <> 0 THEN round(coalesce(s.ca, 0)::DECIMAL(38,10) / -s.cl, 2)::DOUBLE END AS current_ratio
+FROM {_TENANTS} t LEFT JOIN (
+  SELECT tb.tenant_id,
+         sum(ending_balance) FILTER (WHERE l.line_key IN ('cash', 'accounts_receivable', 'inventory', 'prepaid_expenses',
+                                                          'other_current_assets')) AS ca,
+         sum(ending_balance) FILTER (WHERE l.line_key IN ('accounts_payable', 'accrued_liabilities', 'current_debt',
+                                                          'other_current_liabilities')) AS cl
+  FROM tb JOIN (SELECT tenant_id, account_number, {_line_case(BS_RULES)} AS line_key FROM coa
+                WHERE account_type IN ('Asset', 'Liability', 'Equity')) l
+    ON tb.tenant_id = l.tenant_id AND tb.account_number = l.account_number
+  GROUP BY 1
+) s ON t.tenant_id = s.tenant_id
+""", "tb", "coa")
+
+CLOSE_CHECKLIST_SQL = _with(f"""
+SELECT *, passed = 7 AS ready_to_close, round(passed * 100.0 / 7, 1)::DOUBLE AS readiness_pct FROM (
+  SELECT *, CAST(gl_entries_exist::INT + gl_balanced::INT + no_overdue_ap::INT + no_overdue_ar::INT + data_fresh::INT
+                 + period_open::INT + budget_exists::INT AS INTEGER) AS passed
+  FROM (
+    SELECT t.tenant_id,
+           coalesce(g.n, 0) > 0 AS gl_entries_exist,
+           coalesce(abs(g.diff) < 0.01, true) AS gl_balanced,
+           coalesce(apo.n, 0) = 0 AS no_overdue_ap,
+           coalesce(aro.n, 0) = 0 AS no_overdue_ar,
+           coalesce(epoch({AS_OF_TS}) - epoch(f.last) < 86400, false) AS data_fresh,
+           coalesce(ps.status, 'open') = 'open' AS period_open,
+           coalesce(b.n, 0) > 0 AS budget_exists
+    FROM {_TENANTS} t
+    LEFT JOIN (SELECT tenant_id, count(*) AS n, sum(debit_amount) - sum(credit_amount) AS diff FROM gl
+               WHERE fiscal_year = {FY} AND fiscal_period = {D.CLOSE_PERIOD} GROUP BY 1) g ON g.tenant_id = t.tenant_id
+    LEFT JOIN (SELECT tenant_id, count(*) AS n FROM ap WHERE status IN ('open', 'partial') AND due_date < {AS_OF_DATE}
+               GROUP BY 1) apo ON apo.tenant_id = t.tenant_id
+    LEFT JOIN (SELECT tenant_id, count(*) AS n FROM ar WHERE status IN ('open', 'partial') AND due_date < {AS_OF_DATE}
+               GROUP BY 1) aro ON aro.tenant_id = t.tenant_id
+    LEFT JOIN (SELECT tenant_id, max(completed_at) AS last FROM sync_run WHERE status = 'complete' GROUP BY 1) f
+      ON f.tenant_id = t.tenant_id
+    LEFT JOIN (SELECT tenant_id, max(status) AS status FROM period_status
+               WHERE fiscal_year = {FY} AND fiscal_period = {D.CLOSE_PERIOD} GROUP BY 1) ps ON ps.tenant_id = t.tenant_id
+    LEFT JOIN (SELECT tenant_id, count(*) AS n FROM budget_line
+               WHERE fiscal_year = {FY} AND fiscal_period = {D.CLOSE_PERIOD} GROUP BY 1) b ON b.tenant_id = t.tenant_id
+  )
+)
+""", "gl", "ap", "ar")
+
+GL_TB_TIEOUT_SQL = _with("""
+, tb_side AS (
+  SELECT tenant_id, connection_id, as_of_date, account_number, sum(total_debits) AS tb_debits,
+         sum(total_credits) AS tb_credits FROM tb GROUP BY ALL
+), snaps AS (SELECT DISTINCT tenant_id, connection_id, as_of_date, date_trunc('month', as_of_date) AS m FROM tb),
+gl_side AS (
+  SELECT s.tenant_id, s.connection_id, s.as_of_date, g.account_number, sum(g.debit_amount) AS gl_debits,
+         sum(g.credit_amount) AS gl_credits
+  FROM snaps s JOIN gl g ON g.tenant_id = s.tenant_id AND g.connection_id = s.connection_id
+   AND date_trunc('month', g.posting_date) = s.m
+  GROUP BY ALL
+)
+SELECT coalesce(t.tenant_id, g.tenant_id) AS tenant_id, coalesce(t.connection_id, g.connection_id) AS connection_id,
+       coalesce(t.as_of_date, g.as_of_date) AS as_of_date, coalesce(t.account_number, g.account_number) AS account_number,
+       CAST(coalesce(tb_debits, 0) AS DECIMAL(28,2)) AS tb_debits, CAST(coalesce(tb_credits, 0) AS DECIMAL(28,2)) AS tb_credits,
+       CAST(coalesce(gl_debits, 0) AS DECIMAL(28,2)) AS gl_debits, CAST(coalesce(gl_credits, 0) AS DECIMAL(28,2)) AS gl_credits,
+       CAST((coalesce(tb_debits, 0) - coalesce(tb_credits, 0)) - (coalesce(gl_debits, 0) - coalesce(gl_credits, 0))
+            AS DECIMAL(28,2)) AS difference,
+       abs((coalesce(tb_debits, 0) - coalesce(tb_credits, 0)) - (coalesce(gl_debits, 0) - coalesce(gl_credits, 0))) < 0.01
+         AS tied
+FROM tb_side t FULL JOIN gl_side g ON t.tenant_id = g.tenant_id AND t.connection_id = g.connection_id
+ AND t.as_of_date = g.as_of_date AND t.account_number = g.account_number
+""", "gl", "tb").replace("\n, tb_side AS", ", tb_side AS", 1)
+
+
+def _reject_sql(table: str, id_expr: str) -> str:
+    return f"SELECT '{table}' AS object_name, tenant_id, run_id, {id_expr} AS source_id, 'missing_id' AS reason " \
+           f"FROM {table} WHERE {id_expr} = ''"
+
+
+BAD_RECORD_QUARANTINE_SQL = f"""
+SELECT 'raw_gl_detail' AS object_name, tenant_id, run_id, sid AS source_id,
+       CASE WHEN sid = '' THEN 'missing_id' WHEN d IS NULL THEN 'bad_date' ELSE 'bad_amount' END AS reason
+FROM (SELECT tenant_id, run_id, {_f('RECORDNO', 'RECORDID')} AS sid, {_date(_f('BATCH_DATE', 'ENTRY_DATE'))} AS d,
+             {_f('AMOUNT')} <> '' AND {_money(_f('AMOUNT'))} IS NULL AS bad_amount FROM raw_gl_detail)
+WHERE sid = '' OR d IS NULL OR bad_amount
+UNION ALL {_reject_sql('raw_ap_bill', _f('RECORDNO'))}
+UNION ALL {_reject_sql('raw_ar_invoice', _f('RECORDNO'))}
+UNION ALL {_reject_sql('raw_vendor', _f('VENDORID'))}
+UNION ALL {_reject_sql('raw_customer', _f('CUSTOMERID'))}
+UNION ALL {_reject_sql('raw_gl_account', _f('ACCOUNTNO'))}
+"""
+
+
+def _source_counts(name: str, table: str, id_expr: str | None) -> str:
+    distinct = f"count(DISTINCT CASE WHEN {id_expr} <> '' THEN {id_expr} END)" if id_expr else "NULL"
+    return f"SELECT tenant_id, '{name}' AS object_name, count(*) AS n, {distinct} AS d FROM {table} GROUP BY 1"
+
+
+SOURCE_SCHEMA_LISTING_SQL = f"""
+WITH counts AS (
+  {_source_counts('GLDETAIL', 'raw_gl_detail', _f('RECORDNO', 'RECORDID'))}
+  UNION ALL {_source_counts('GLACCOUNT', 'raw_gl_account', _f('ACCOUNTNO'))}
+  UNION ALL {_source_counts('TRIALBALANCE', 'raw_trial_balance', None)}
+  UNION ALL {_source_counts('APBILL', 'raw_ap_bill', _f('RECORDNO'))}
+  UNION ALL {_source_counts('ARINVOICE', 'raw_ar_invoice', _f('RECORDNO'))}
+  UNION ALL {_source_counts('VENDOR', 'raw_vendor', _f('VENDORID'))}
+  UNION ALL {_source_counts('CUSTOMER', 'raw_customer', _f('CUSTOMERID'))}
+)
+SELECT t.tenant_id, o.object_name, o.target_table, CAST(coalesce(c.n, 0) AS BIGINT) AS landed_rows,
+       CASE WHEN o.object_name = 'TRIALBALANCE' THEN NULL ELSE CAST(coalesce(c.d, 0) AS BIGINT) END AS distinct_records
+FROM {_TENANTS} t
+CROSS JOIN (VALUES ('GLDETAIL', 'gl_entry'), ('GLACCOUNT', 'chart_of_accounts'), ('TRIALBALANCE', 'trial_balance'),
+                   ('APBILL', 'ap_invoice'), ('ARINVOICE', 'ar_invoice'), ('VENDOR', 'vendor'),
+                   ('CUSTOMER', 'customer')) o(object_name, target_table)
+LEFT JOIN counts c ON c.tenant_id = t.tenant_id AND c.object_name = o.object_name
+"""
+
+_CURSOR_TS = ("coalesce(try_strptime(trim({v}), '%Y-%m-%dT%H:%M:%SZ'), "
+              "CASE WHEN length(trim({v})) = 10 THEN try_strptime(trim({v}), '%Y-%m-%d') END)")
+
+CURSOR_READ_SQL = f"""
+WITH own AS (
+  SELECT * FROM sync_cursor WHERE connection_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY tenant_id, connection_id, object_name
+                             ORDER BY last_sync_at DESC NULLS LAST, last_value DESC NULLS LAST) = 1
+), legacy AS (
+  SELECT * FROM sync_cursor WHERE connection_id IS NULL
+  QUALIFY row_number() OVER (PARTITION BY tenant_id, object_name
+                             ORDER BY last_sync_at DESC NULLS LAST, last_value DESC NULLS LAST) = 1
+), chosen AS (
+  SELECT o.tenant_id, o.connection_id, o.object_name,
+         coalesce(l.last_sync_at IS NOT NULL AND (o.last_sync_at IS NULL OR l.last_sync_at > o.last_sync_at), false)
+           AS from_legacy, o.last_value AS own_value, l.last_value AS legacy_value
+  FROM own o LEFT JOIN legacy l ON o.tenant_id = l.tenant_id AND o.object_name = l.object_name
+)
+SELECT tenant_id, connection_id, object_name,
+       {_CURSOR_TS.format(v="CASE WHEN from_legacy THEN legacy_value ELSE own_value END")} AS cursor_value, from_legacy
+FROM chosen
+"""
+
+CONTENT_HASH_DEDUP_SQL = f"""
+WITH h AS (
+  SELECT tenant_id, connection_id, run_id, extracted_at,
+         sha256(concat_ws(chr(31), {", ".join(f"coalesce({c}, chr(0))" for c in (
+             "RECORDNO", "RECORDID", "AMOUNT", "BATCH_DATE", "ENTRY_DATE", "DOCNUMBER", "DOCUMENT", "DESCRIPTION",
+             "MEMO", "ACCOUNTNO", "ACCOUNTTITLE", "CURRENCY", "DEPARTMENTID", "LOCATIONID", "CLASSID", "BOOKID",
+             "MODULE", "WHENMODIFIED"))})) AS content_hash
+  FROM raw_gl_detail
+), m AS (
+  SELECT *, row_number() OVER (PARTITION BY tenant_id, connection_id, content_hash
+                               ORDER BY extracted_at NULLS LAST, run_id) = 1 AS is_kept FROM h
+)
+SELECT tenant_id, connection_id, run_id, content_hash, is_kept,
+       CASE WHEN NOT is_kept THEN 'same_content' END AS reason,
+       (count(*) FILTER (WHERE NOT is_kept) OVER (PARTITION BY run_id))::DOUBLE
+         / count(*) OVER (PARTITION BY run_id) AS dup_rate
+FROM m
+"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "gl_entry_normalise": GL_ENTRY_SQL,
     "coa_normalise": COA_SQL,
@@ -592,4 +779,13 @@ REFERENCE_SQL: dict[str, str] = {
     "windowed_gl_extract": WINDOWED_GL_EXTRACT_SQL,
     "gl_drilldown_page": GL_DRILLDOWN_PAGE_SQL,
     "invoice_browse": INVOICE_BROWSE_SQL,
+    "unbalanced_journals": UNBALANCED_JOURNALS_SQL,
+    "kpi_dso_dpo": KPI_DSO_DPO_SQL,
+    "kpi_current_ratio_working_capital": KPI_CURRENT_RATIO_WORKING_CAPITAL_SQL,
+    "close_checklist": CLOSE_CHECKLIST_SQL,
+    "gl_tb_tieout": GL_TB_TIEOUT_SQL,
+    "bad_record_quarantine": BAD_RECORD_QUARANTINE_SQL,
+    "source_schema_listing": SOURCE_SCHEMA_LISTING_SQL,
+    "cursor_read": CURSOR_READ_SQL,
+    "content_hash_dedup": CONTENT_HASH_DEDUP_SQL,
 }

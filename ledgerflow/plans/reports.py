@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import accounts as A
 from ledgerflow.operators import analysis as AN
+from ledgerflow.operators import normalise as N
 from ledgerflow.operators import statements as S
 from ledgerflow.plans import defaults as D
 from ledgerflow.plans.context import Warehouse
@@ -131,3 +132,15 @@ def close_checklist(spark: SparkSession, root: str, fiscal_year: int = D.FISCAL_
     w = Warehouse(spark, root)
     return AN.close_checklist(w.tenants, w.gl_entry, w.ap_invoice, w.ar_invoice, w.sync_run, w.period_status,
                               w.budget_line, fiscal_year, fiscal_period, as_of)
+
+
+def unbalanced_journals(spark: SparkSession, root: str) -> DataFrame:
+    """Journals of the current ledger whose debits and credits do not net to zero."""
+    return AN.unbalanced_journals(Warehouse(spark, root).gl_entry)
+
+
+def backdated_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger lines modified after their period was closed, per tenant and period."""
+    w = Warehouse(spark, root)
+    versions = N.GL.project(N.GL.latest_raw(N.only_complete(w.raw("raw_gl_detail"), w.sync_run), N.GL.key))
+    return AN.backdated_postings(versions, w.period_status)

@@ -119,12 +119,31 @@ def landed_runs(raw: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def check_summary(runs: DataFrame, results: DataFrame) -> DataFrame:
-    """Totals, failures, critical failures and pass rate per run (1.0 for a run without checks)."""
+def _share(cond: Column) -> Column:
+    """Percent of the run's checks under ``cond`` that passed; 100 when there are none."""
+    n = F.count_if(cond)
+    p = F.count_if(cond & F.col("passed"))
+    return F.when(n > 0, p.cast("double") / n * 100).otherwise(F.lit(100.0))
+
+
+def run_stats(runs: DataFrame, results: DataFrame) -> DataFrame:
+    """Per landed run, in one aggregate over the check results: the summary and the score inputs.
+
+    Summary: totals, failures, critical failures and pass rate (1.0 for a run
+    without checks).  Score inputs: critical checks run and passed, and the
+    pass shares of completeness, consistency and non-critical checks.
+    """
+    name = F.col("check_name")
+    crit = F.col("severity") == "critical"
     per = results.groupBy("run_id").agg(
         F.count("*").alias("_total"),
         F.count_if(F.col("passed")).alias("_passed"),
-        F.count_if(~F.col("passed") & (F.col("severity") == "critical")).alias("_crit"),
+        F.count_if(~F.col("passed") & crit).alias("_crit_fail"),
+        F.count_if(crit).alias("_crit_n"),
+        F.count_if(crit & F.col("passed")).alias("_crit_p"),
+        _share(name.contains("completeness")).alias("_completeness"),
+        _share(name.rlike("fk|foreign_key|enum|valid_values")).alias("_consistency"),
+        _share(~crit).alias("_validity"),
     )
     j = runs.join(per, "run_id", "left")
     total = F.coalesce(F.col("_total"), F.lit(0))
@@ -134,7 +153,20 @@ def check_summary(runs: DataFrame, results: DataFrame) -> DataFrame:
         total.cast("int").alias("total_checks"),
         passed.cast("int").alias("passed"),
         (total - passed).cast("int").alias("failed"),
-        F.coalesce(F.col("_crit"), F.lit(0)).cast("int").alias("critical_failures"),
+        F.coalesce(F.col("_crit_fail"), F.lit(0)).cast("int").alias("critical_failures"),
         F.when(total > 0, F.round(passed.cast("decimal(20,0)") / total.cast("decimal(20,0)"), 4).cast("double"))
         .otherwise(F.lit(1.0)).alias("pass_rate"),
+        F.coalesce(F.col("_crit_n"), F.lit(0)).alias("_crit_n"),
+        F.coalesce(F.col("_crit_p"), F.lit(0)).alias("_crit_p"),
+        F.coalesce(F.col("_completeness"), F.lit(100.0)).alias("_completeness"),
+        F.coalesce(F.col("_consistency"), F.lit(100.0)).alias("_consistency"),
+        F.coalesce(F.col("_validity"), F.lit(100.0)).alias("_validity"),
     )
+
+
+SUMMARY_COLUMNS = ("run_id", "tenant_id", "total_checks", "passed", "failed", "critical_failures", "pass_rate")
+
+
+def check_summary(runs: DataFrame, results: DataFrame) -> DataFrame:
+    """Totals, failures, critical failures and pass rate per run (1.0 for a run without checks)."""
+    return run_stats(runs, results).select(*SUMMARY_COLUMNS)

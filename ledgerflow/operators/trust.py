@@ -27,13 +27,6 @@ CERTIFY_AT = 98.0
 QUARANTINE_PASS_RATE = 0.90
 
 
-def _share(cond: Column) -> Column:
-    """Percent of the group's checks under ``cond`` that passed; 100 when there are none."""
-    n = F.count_if(cond)
-    p = F.count_if(cond & F.col("passed"))
-    return F.when(n > 0, p.cast("double") / n * 100).otherwise(F.lit(100.0))
-
-
 def timeliness(hours: Column) -> Column:
     """100 within an hour, linear down to 80 at a day, then -5 per day to a floor of 50."""
     h = F.greatest(hours, F.lit(0.0))
@@ -44,62 +37,63 @@ def timeliness(hours: Column) -> Column:
     )
 
 
-def scorecard(summary: DataFrame, results: DataFrame, runs: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Six-dimension score per run with weighted composite and verdict."""
-    name = F.col("check_name")
-    crit = F.col("severity") == "critical"
-    dims = results.groupBy("run_id").agg(
-        F.count_if(crit).alias("_crit_n"),
-        F.count_if(crit & F.col("passed")).alias("_crit_p"),
-        _share(name.contains("completeness")).alias("_completeness"),
-        _share(name.rlike("fk|foreign_key|enum|valid_values")).alias("_consistency"),
-        _share(~crit).alias("_validity"),
-    )
-    started = runs.select("run_id", "started_at")
-    j = summary.join(dims, "run_id", "left").join(started, "run_id", "left")
+SCORE_COLUMNS = ("run_id", "tenant_id", "accuracy", "completeness", "consistency", "validity", "uniqueness",
+                 "timeliness", "composite", "verdict")
+
+
+def scorecard(stats: DataFrame, runs: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Six-dimension score per run with weighted composite and verdict, added to the run statistics.
+
+    ``stats`` comes from ``quality.run_stats``; the result keeps its summary
+    columns so that the quarantine decision, gate status and evidence hash
+    are further columns of the same per-run frame.
+    """
+    j = stats.join(runs.select("run_id", "started_at"), "run_id", "left")
     hours = (F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros(F.col("started_at"))) / 3.6e9
-    accuracy = F.when(F.coalesce(F.col("_crit_n"), F.lit(0)) > 0,
-                      F.col("_crit_p").cast("double") / F.col("_crit_n") * 100) \
-        .when(F.col("pass_rate") == 0, F.lit(100.0)) \
+    accuracy = (
+        F.when(F.col("_crit_n") > 0, F.col("_crit_p").cast("double") / F.col("_crit_n") * 100)
+        .when(F.col("pass_rate") == 0, F.lit(100.0))
         .otherwise(F.col("pass_rate") * 100)
+    )
     raw = {
         "accuracy": accuracy,
-        "completeness": F.coalesce(F.col("_completeness"), F.lit(100.0)),
-        "consistency": F.coalesce(F.col("_consistency"), F.lit(100.0)),
-        "validity": F.coalesce(F.col("_validity"), F.lit(100.0)),
+        "completeness": F.col("_completeness"),
+        "consistency": F.col("_consistency"),
+        "validity": F.col("_validity"),
         "uniqueness": F.lit(100.0),
         "timeliness": F.coalesce(timeliness(hours), F.lit(100.0)),
     }
-    scored = j.select("run_id", "tenant_id", *[F.round(c, 2).alias(k) for k, c in raw.items()])
+    scored = j.withColumns({k: F.round(c, 2) for k, c in raw.items()})
     weighted = [F.round(F.col(k) * w, 2) for k, w in WEIGHTS]
     total = weighted[0]
     for c in weighted[1:]:
         total = total + c
-    composite = F.round(F.least(total, F.lit(100.0)), 2)
-    scored = scored.withColumn("composite", composite)
+    scored = scored.withColumn("composite", F.round(F.least(total, F.lit(100.0)), 2))
     verdict = (
         F.when((F.col("composite") >= CERTIFY_AT) & (F.col("accuracy") >= 100), "CERTIFIED")
         .when(F.col("composite") >= CERTIFY_AT, "CONDITIONAL")
         .otherwise("FAILED")
     )
-    return scored.withColumn("verdict", verdict).select(
-        "run_id", "tenant_id", *[k for k, _ in WEIGHTS], "composite", "verdict"
-    )
+    return scored.withColumn("verdict", verdict)
 
 
-def evidence_hash(scores: DataFrame, summary: DataFrame) -> DataFrame:
+def evidence_hash(scored: DataFrame) -> DataFrame:
     """SHA-256 of the canonical JSON {"composite", "pass_rate", "run_id"} per run."""
-    j = scores.select("run_id", "composite").join(summary.select("run_id", "pass_rate"), "run_id")
     payload = sorted_json([
         ("composite", json_double("composite")),
         ("pass_rate", json_double("pass_rate")),
         ("run_id", json_string("run_id")),
     ])
-    return j.select("run_id", F.sha2(payload, 256).alias("evidence_hash"))
+    return scored.withColumn("evidence_hash", F.sha2(payload, 256))
 
 
 def quarantine_decision(summary: DataFrame) -> DataFrame:
     """Quarantine on any critical failure or a pass rate below 90 percent, with the reasons."""
+    return quarantine_columns(summary).select("run_id", "tenant_id", "quarantined", "reason")
+
+
+def quarantine_columns(stats: DataFrame) -> DataFrame:
+    """The quarantine decision and its reason as columns of a per-run frame."""
     crit = F.col("critical_failures") > 0
     low = F.col("pass_rate") < QUARANTINE_PASS_RATE
     reasons = F.concat_ws(
@@ -108,18 +102,18 @@ def quarantine_decision(summary: DataFrame) -> DataFrame:
         F.when(low, F.format_string("pass rate %.1f%% below 90%% threshold", F.round(F.col("pass_rate") * 100, 1))),
     )
     q = F.coalesce(crit | low, F.lit(False))
-    return summary.select("run_id", "tenant_id", q.alias("quarantined"), F.when(q, reasons).alias("reason"))
+    return stats.withColumns({"quarantined": q, "reason": F.when(q, reasons)})
 
 
-def gate_outcome(scores: DataFrame, decision: DataFrame) -> DataFrame:
+def gate_outcome(scored: DataFrame) -> DataFrame:
     """Gate status per run: quarantined, certified, or conditional (which includes FAILED verdicts)."""
-    j = scores.join(decision.select("run_id", "quarantined"), "run_id")
+    s = quarantine_columns(scored) if "quarantined" not in scored.columns else scored
     status = (
         F.when(F.col("quarantined"), "quarantined")
         .when(F.col("verdict") == "CERTIFIED", "certified")
         .otherwise("conditional")
     )
-    return j.select("run_id", "tenant_id", "composite", "verdict", status.alias("gate_status"))
+    return s.withColumn("gate_status", status)
 
 
 def certificate_payload() -> Column:
@@ -133,13 +127,14 @@ def certificate_payload() -> Column:
     ])
 
 
-def sign_certificates(gate: DataFrame, hashes: DataFrame, key: bytes) -> DataFrame:
+def sign_certificates(gate: DataFrame, key: bytes) -> DataFrame:
     """A signed certificate for every run the gate did not quarantine.
 
-    The certificate id is derived from the run and its evidence hash, so
-    re-issuing for unchanged evidence gives the same certificate.
+    ``gate`` carries gate_status, composite, verdict and evidence_hash per
+    run.  The certificate id is derived from the run and its evidence hash,
+    so re-issuing for unchanged evidence gives the same certificate.
     """
-    base = gate.filter(F.col("gate_status") != "quarantined").join(hashes, "run_id")
+    base = gate.filter(F.col("gate_status") != "quarantined")
     base = base.select(
         F.concat(F.lit("cert-"), F.substring(F.sha2(F.concat_ws(":", "run_id", "evidence_hash"), 256), 1, 32))
         .alias("certificate_id"),

@@ -15,7 +15,7 @@ from ledgerflow.functions.calendar import fiscal_period, fiscal_year
 from ledgerflow.functions.classify import bs_line_key, pl_line_key
 from ledgerflow.functions.hashing import hmac_sha256_hex, json_double, json_string, sorted_json
 from ledgerflow.functions.parse import invoice_status, money_or_zero, parse_date
-from ledgerflow.operators import periods, trust
+from ledgerflow.operators import periods, quality, trust
 from ledgerflow.operators.normalise import GL
 from ledgerflow.sources.schemas import raw_schema
 
@@ -153,11 +153,10 @@ def test_hmac_and_evidence_hash_match_python(spark):
 def test_certificates_verify_and_detect_tampering(spark):
     key, other = b"made-up key one", b"made-up key two"
     gate = spark.createDataFrame(
-        [("r1", "t", 100.0, "CERTIFIED", "certified"), ("r2", "t", 99.0, "CONDITIONAL", "conditional"),
-         ("r3", "t", 50.0, "FAILED", "quarantined")],
-        "run_id string, tenant_id string, composite double, verdict string, gate_status string")
-    hashes = spark.createDataFrame([("r1", "h1"), ("r2", "h2"), ("r3", "h3")], "run_id string, evidence_hash string")
-    certs = trust.sign_certificates(gate, hashes, key)
+        [("r1", "t", 100.0, "CERTIFIED", "certified", "h1"), ("r2", "t", 99.0, "CONDITIONAL", "conditional", "h2"),
+         ("r3", "t", 50.0, "FAILED", "quarantined", "h3")],
+        "run_id string, tenant_id string, composite double, verdict string, gate_status string, evidence_hash string")
+    certs = trust.sign_certificates(gate, key)
     assert sorted(r["run_id"] for r in certs.collect()) == ["r1", "r2"]
     assert all(len(r["signature"]) == 64 for r in certs.collect())
     assert all(r["is_valid"] for r in trust.verify_certificates(certs, key).collect())
@@ -173,13 +172,12 @@ def test_scorecard_all_checks_pass(spark):
         ("r", "t", "ap_invoice", "ap_valid_status_enum", "warning", True)]
     results = spark.createDataFrame(
         checks, "run_id string, tenant_id string, object_name string, check_name string, severity string, passed boolean")
-    summary = spark.createDataFrame([("r", "t", 5, 5, 0, 0, 1.0)], "run_id string, tenant_id string, total_checks int, "
-                                    "passed int, failed int, critical_failures int, pass_rate double")
+    landed = spark.createDataFrame([("r", "t")], "run_id string, tenant_id string")
     runs = spark.createDataFrame([("r", at)], "run_id string, started_at timestamp")
-    row = trust.scorecard(summary, results, runs, at).first()
+    row = trust.scorecard(quality.run_stats(landed, results), runs, at).first()
     assert (row["composite"], row["verdict"]) == (100.0, "CERTIFIED")
     failing = results.withColumn("passed", F.col("check_name") != "c0")
-    row = trust.scorecard(summary, failing, runs, at).first()
+    row = trust.scorecard(quality.run_stats(landed, failing), runs, at).first()
     assert row["verdict"] == "FAILED" and row["accuracy"] == 66.67
 
 

@@ -95,16 +95,17 @@ def contract_checksum() -> Column:
 
 def evidence_links(raw_gl: DataFrame, runs: DataFrame) -> DataFrame:
     """Each current ledger row with the checksum of the landed row it came from and its own checksum."""
-    gl = _gl_with_checksum(raw_gl, runs)
+    gl = gl_with_checksum(raw_gl, runs)
     return gl.select(
         "tenant_id", "connection_id", "external_id", "run_id",
         F.col(CHECKSUM).alias("source_checksum"), contract_checksum().alias("contract_checksum"),
     )
 
 
-def _gl_with_checksum(raw_gl: DataFrame, runs: DataFrame) -> DataFrame:
-    typed = N.GL.accepted(N.GL.typed(N.only_complete(with_checksum(raw_gl, "raw_gl_detail"), runs)))
-    return N.latest_version(typed, N.GL.key)
+def gl_with_checksum(raw_gl: DataFrame, runs: DataFrame) -> DataFrame:
+    """The current ledger with the source checksum of the landed row each line was taken from."""
+    latest = N.GL.latest_raw(N.only_complete(with_checksum(raw_gl, "raw_gl_detail"), runs), N.GL.key)
+    return N.GL.project(latest)
 
 
 def transformation_log(raw_gl: DataFrame, runs: DataFrame) -> DataFrame:

@@ -73,8 +73,15 @@ def read_table(spark: SparkSession, target: str, table: str) -> DataFrame | None
 
 
 def write_version(df: DataFrame, target: str, table: str, partition_by: list[str] | None = None) -> str:
-    """Write a new, unpublished version folder of ``table`` and return its path."""
+    """Write a new, unpublished version folder of ``table`` and return its path.
+
+    Partitioned tables are sorted on the partition columns inside each task
+    (no extra shuffle), so every task writes its files one partition at a
+    time and a hot tenant stays spread over all the tasks that hold it.
+    """
     path = os.path.join(target, table, f"v-{uuid.uuid4().hex}")
+    if partition_by:
+        df = df.sortWithinPartitions(*partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -12,6 +12,7 @@ from ledgerflow.operators import periods as P
 from ledgerflow.operators import platform as PL
 from ledgerflow.plans import defaults as D
 from ledgerflow.plans.context import Warehouse
+from ledgerflow.sinks import store
 from ledgerflow.sources.catalog import OBJECTS, RAW_TABLES
 
 
@@ -126,3 +127,9 @@ def invoice_browse(spark: SparkSession, root: str, kind: str = "ap", limit: int
 def gl_csv_export(spark: SparkSession, root: str, limit: int = 5000, offset: int = 0, **filters) -> DataFrame:
     """CSV lines of filtered ledger lines with a header."""
     return B.gl_csv_lines(Warehouse(spark, root).gl_entry, limit, offset, **filters)
+
+
+def write_gl_csv_export(spark: SparkSession, root: str, path: str, limit: int = 5000, offset: int = 0,
+                        **filters) -> str:
+    """Write one CSV file for a ledger export (a bounded page of at most 5000 lines plus the header)."""
+    return store.write_text_file(gl_csv_export(spark, root, limit, offset, **filters), path)

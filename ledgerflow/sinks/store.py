@@ -131,3 +131,9 @@ def read_runs(spark: SparkSession, target: str, table: str) -> DataFrame | None:
     """The per-run table written by ``append_runs``, or None when nothing was written yet."""
     path = os.path.join(target, table)
     return spark.read.parquet(path) if _exists(spark, path) else None
+
+
+def write_text_file(lines: DataFrame, path: str, order: str = "line_number", column: str = "line") -> str:
+    """Write an ordered, bounded set of text lines (a page export) as one text file."""
+    lines.orderBy(order).select(column).coalesce(1).write.mode("errorifexists").text(path)
+    return path

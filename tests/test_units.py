@@ -203,3 +203,52 @@ def test_period_changes_last_wins_and_reapply(spark):
                                 "tenant_id string, fiscal_year int, fiscal_period int, status string, seq int")
     with pytest.raises(PySparkException):
         periods.apply_period_changes(status, bad, "me", at).collect()
+
+
+def test_xml_records_flatten_one_level(spark, tmp_path):
+    # Made-up ERP XML response: one full record, one with an empty and a missing field.
+    xml = """<response><data totalcount="2" numremaining="0" resultId="r1">
+<vendor><RECORDNO>1</RECORDNO><VENDORID>V1</VENDORID><NAME>Acme</NAME><STATUS>active</STATUS>
+<DISPLAYCONTACT><EMAIL1>a@x.example</EMAIL1></DISPLAYCONTACT><WHENMODIFIED>2024-01-02T03:04:05Z</WHENMODIFIED></vendor>
+<vendor><RECORDNO>2</RECORDNO><VENDORID>V2</VENDORID><NAME></NAME><WHENMODIFIED>2024-01-03T00:00:00Z</WHENMODIFIED></vendor>
+</data></response>"""
+    path = tmp_path / "vendors.xml"
+    path.write_text(xml)
+    from ledgerflow.sources.readers import read_xml_records
+
+    rows = {r["VENDORID"]: r for r in read_xml_records(spark, str(path), "raw_vendor", "vendor").collect()}
+    assert rows["V1"]["NAME"] == "Acme" and rows["V1"]["DISPLAYCONTACT_EMAIL1"] == "a@x.example"
+    assert rows["V2"]["NAME"] in ("", None) and rows["V2"]["STATUS"] is None
+
+
+def test_run_lifecycle_transitions(spark):
+    from ledgerflow.operators.platform import apply_run_transitions
+
+    runs = spark.createDataFrame(
+        [("r1", "t", "c", "erp", "full", "extracting", dt.datetime(2024, 1, 1, tzinfo=UTC), None, None, None)],
+        "run_id string, tenant_id string, connection_id string, source_type string, mode string, status string, "
+        "started_at timestamp, completed_at timestamp, summary string, error_message string")
+    at = dt.datetime(2024, 1, 1, 1, tzinfo=UTC)
+    long_error = "x" * 2500
+    steps = spark.createDataFrame(
+        [("r1", "staging", at, None, None, 1, None, None, None, None),
+         ("r1", "failed", at, None, long_error, 2, None, None, None, None),
+         ("r2", "extracting", at, None, None, 1, "t", "c", "erp", "incremental")],
+        "run_id string, status string, at timestamp, summary string, error_message string, seq int, tenant_id string, "
+        "connection_id string, source_type string, mode string")
+    got = {r["run_id"]: r for r in apply_run_transitions(runs, steps).collect()}
+    assert got["r1"]["status"] == "failed" and len(got["r1"]["error_message"]) == 2000
+    assert got["r1"]["completed_at"] is not None
+    assert got["r2"]["status"] == "extracting" and got["r2"]["completed_at"] is None
+
+
+def test_csv_file_written(spark, data_dir, tmp_path):
+    import os
+
+    from ledgerflow.plans import operations
+
+    out = operations.write_gl_csv_export(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path / "export"), limit=10)
+    text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.startswith("part-"))
+    lines = text.splitlines()
+    assert lines[0] == "posting_date,document_number,description,account_number,debit_amount,credit_amount,dimension_1"
+    assert len(lines) >= 2

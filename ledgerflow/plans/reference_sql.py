@@ -742,6 +742,114 @@ FROM m
 """
 
 
+_BS_DETAIL = (
+    "cash", "accounts_receivable", "inventory", "prepaid_expenses", "other_current_assets",
+    "property_equipment", "accumulated_depreciation", "other_fixed_assets",
+    "accounts_payable", "accrued_liabilities", "current_debt", "other_current_liabilities",
+    "long_term_debt", "other_lt_liabilities", "common_stock", "retained_earnings", "other_equity",
+)
+_TCA = "(cash + accounts_receivable + inventory + prepaid_expenses + other_current_assets)"
+_TCL = "(accounts_payable + accrued_liabilities + current_debt + other_current_liabilities)"
+_TL = f"({_TCL} + long_term_debt + other_lt_liabilities)"
+_TE = "(common_stock + retained_earnings + other_equity)"
+_BS_TOTALS = (
+    ("total_current_assets", _TCA),
+    ("total_assets", f"({_TCA} + property_equipment + accumulated_depreciation + other_fixed_assets)"),
+    ("total_current_liabilities", _TCL),
+    ("total_liabilities", _TL),
+    ("total_equity", _TE),
+    ("total_liabilities_equity", f"({_TL} + {_TE})"),
+)
+_BS_WIDE = f"""
+, bsl AS (
+  SELECT tenant_id, account_number, {_line_case(BS_RULES)} AS line_key FROM coa
+  WHERE account_type IN ('Asset', 'Liability', 'Equity')
+), per AS (
+  SELECT tb.tenant_id, tb.as_of_date, bsl.line_key, sum(tb.ending_balance) AS bal
+  FROM tb JOIN coa c ON tb.tenant_id = c.tenant_id AND tb.account_number = c.account_number
+  LEFT JOIN bsl ON tb.tenant_id = bsl.tenant_id AND tb.account_number = bsl.account_number
+  GROUP BY ALL
+), wide AS (
+  SELECT tenant_id, as_of_date,
+         {", ".join(f"CAST(coalesce(sum(bal) FILTER (WHERE line_key = '{k}'), 0) AS DECIMAL(28,2)) AS {k}"
+                    for k in _BS_DETAIL)}
+  FROM per GROUP BY 1, 2
+)"""
+
+BALANCE_SHEET_STATEMENT_SQL = _with(_BS_WIDE + f"""
+SELECT tenant_id, as_of_date, line_key, amount, display_amount FROM wide,
+LATERAL (VALUES {", ".join(
+    [f"('{k}', CAST({k} AS DECIMAL(28,2)), CAST({'-' if k == 'accumulated_depreciation' else ''}{k} AS DECIMAL(28,2)))"
+     for k in _BS_DETAIL]
+    + [f"('{k}', CAST({e} AS DECIMAL(28,2)), CAST({e} AS DECIMAL(28,2)))" for k, e in _BS_TOTALS])})
+  AS l(line_key, amount, display_amount)
+""", "tb", "coa")
+
+BALANCE_RATIO_METRICS_SQL = _with(_BS_WIDE + f"""
+SELECT tenant_id, as_of_date,
+       CASE WHEN -{_TCL} <> 0 THEN {_TCA}::DOUBLE / (-{_TCL})::DOUBLE END AS current_ratio,
+       CASE WHEN -{_TCL} <> 0 THEN (cash + accounts_receivable)::DOUBLE / (-{_TCL})::DOUBLE END AS quick_ratio,
+       CASE WHEN -{_TCL} <> 0 THEN cash::DOUBLE / (-{_TCL})::DOUBLE END AS cash_ratio,
+       CAST({_TCA} + {_TCL} AS DECIMAL(28,2)) AS working_capital,
+       CASE WHEN -{_TE} <> 0 THEN -(current_debt + long_term_debt)::DOUBLE / (-{_TE})::DOUBLE END AS debt_to_equity
+FROM wide
+""", "tb", "coa")
+
+_IS_WIDE = INCOME_STATEMENT_SQL.split("\nSELECT tenant_id, fiscal_year, fiscal_period, line_key, sort_order, amount FROM wide,")[0]
+_IS_AMOUNT = {k: e for k, _, e in _IS_LINES}
+PL_RATIO_METRICS_SQL = _IS_WIDE + f"""
+SELECT tenant_id, fiscal_year, fiscal_period,
+       CASE WHEN rev > 0 THEN gp::DOUBLE / rev::DOUBLE * 100 END AS gross_margin_pct,
+       CASE WHEN rev > 0 THEN oi::DOUBLE / rev::DOUBLE * 100 END AS operating_margin_pct,
+       CASE WHEN ie <> 0 THEN oi::DOUBLE / ie::DOUBLE END AS interest_coverage
+FROM (SELECT tenant_id, fiscal_year, fiscal_period,
+             CAST({_IS_AMOUNT['revenue']} AS DECIMAL(28,2)) AS rev,
+             CAST({_IS_AMOUNT['gross_profit']} AS DECIMAL(28,2)) AS gp,
+             CAST({_IS_AMOUNT['operating_income']} AS DECIMAL(28,2)) AS oi,
+             CAST({_IS_AMOUNT['interest_expense']} AS DECIMAL(28,2)) AS ie FROM wide)
+"""
+
+_GL_RAW_FIELDS = ("RECORDNO", "RECORDID", "AMOUNT", "BATCH_DATE", "ENTRY_DATE", "DOCNUMBER", "DOCUMENT", "DESCRIPTION",
+                  "MEMO", "ACCOUNTNO", "ACCOUNTTITLE", "CURRENCY", "DEPARTMENTID", "LOCATIONID", "CLASSID", "BOOKID",
+                  "MODULE", "WHENMODIFIED")
+_SOURCE_CHECKSUM = "sha256(concat_ws(chr(31), " + ", ".join(f"coalesce({c}, chr(0))" for c in _GL_RAW_FIELDS) + "))"
+
+EVIDENCE_LINKS_SQL = f"""
+SELECT tenant_id, connection_id, external_id, run_id, source_checksum,
+       sha256(concat_ws(chr(31), tenant_id, external_id, coalesce(strftime(posting_date, '%Y-%m-%d'), ''), account_number,
+                        CAST(amount AS VARCHAR))) AS contract_checksum
+FROM (
+  SELECT tenant_id, connection_id, run_id, extracted_at, {_SOURCE_CHECKSUM} AS source_checksum,
+         {_f('RECORDNO', 'RECORDID')} AS external_id,
+         {_date(_f('BATCH_DATE', 'ENTRY_DATE'))} AS posting_date,
+         {_f('ACCOUNTNO')} AS account_number,
+         {_money0(_f('AMOUNT'))} AS amount,
+         {_MODIFIED} AS _modified
+  FROM raw_gl_detail WHERE {_COMPLETE}
+) t
+WHERE external_id <> ''
+QUALIFY row_number() OVER (PARTITION BY tenant_id, connection_id, external_id ORDER BY {_LATEST}) = 1
+"""
+
+
+def _change(name: str, before: str, after: str) -> str:
+    return (f"SELECT tenant_id, run_id, external_id, '{name}' AS field_name, {before} AS before_value, "
+            f"{after} AS after_value FROM landed WHERE ({before}) IS DISTINCT FROM ({after})")
+
+
+TRANSFORMATION_LOG_SQL = f"""
+WITH landed AS (
+  SELECT *, {_f('RECORDNO', 'RECORDID')} AS external_id FROM raw_gl_detail
+  WHERE {_COMPLETE} AND {_f('RECORDNO', 'RECORDID')} <> ''
+)
+{_change('posting_date', 'coalesce(BATCH_DATE, ENTRY_DATE)', "strftime(" + _date(_f('BATCH_DATE', 'ENTRY_DATE')) + ", '%Y-%m-%d')")}
+UNION ALL {_change('amount', 'AMOUNT', f"CAST({_money0(_f('AMOUNT'))} AS VARCHAR)")}
+UNION ALL {_change('description', 'coalesce(DESCRIPTION, MEMO)', _f('DESCRIPTION', 'MEMO'))}
+UNION ALL {_change('account_number', 'ACCOUNTNO', _f('ACCOUNTNO'))}
+UNION ALL {_change('currency_code', 'CURRENCY', _f('CURRENCY', empty="'USD'"))}
+"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "gl_entry_normalise": GL_ENTRY_SQL,
     "coa_normalise": COA_SQL,
@@ -788,4 +896,9 @@ REFERENCE_SQL: dict[str, str] = {
     "source_schema_listing": SOURCE_SCHEMA_LISTING_SQL,
     "cursor_read": CURSOR_READ_SQL,
     "content_hash_dedup": CONTENT_HASH_DEDUP_SQL,
+    "balance_sheet_statement": BALANCE_SHEET_STATEMENT_SQL,
+    "balance_ratio_metrics": BALANCE_RATIO_METRICS_SQL,
+    "pl_ratio_metrics": PL_RATIO_METRICS_SQL,
+    "evidence_links": EVIDENCE_LINKS_SQL,
+    "transformation_log": TRANSFORMATION_LOG_SQL,
 }

@@ -850,6 +850,77 @@ UNION ALL {_change('currency_code', 'CURRENCY', _f('CURRENCY', empty="'USD'"))}
 """
 
 
+def _batch(sql: str) -> str:
+    """A contract view turned into per-run batches: all runs, versions collapsed only within a run."""
+    return sql.replace(f"WHERE {_COMPLETE}", "WHERE true").replace("PARTITION BY tenant_id", "PARTITION BY run_id, tenant_id")
+
+
+_CHECK_ROWS = {
+    "gl_entry": ("glb", _batch(GL_ENTRY_SQL), """count(*) FILTER (WHERE posting_date IS NULL) AS nd,
+        count(*) FILTER (WHERE account_number = '') AS ea, sum(debit_amount) AS d, sum(credit_amount) AS c,
+        count(*) AS n, count(*) FILTER (WHERE description = '') AS ed""",
+        "('gl_posting_date_not_null', 'critical', nd = 0), ('gl_account_number_not_null', 'critical', ea = 0), "
+        "('gl_debit_credit_balance', 'warning', abs(d - c) < 0.01), ('gl_row_count_positive', 'critical', n > 0), "
+        "('gl_description_completeness', 'warning', round((n - ed) * 100.0 / n, 1) >= 50)"),
+    "trial_balance": ("tbb", _batch(TRIAL_BALANCE_SQL), """sum(total_debits) AS d, sum(total_credits) AS c,
+        count(*) FILTER (WHERE account_number = '') AS ea""",
+        "('tb_debit_credit_balance', 'critical', abs(d - c) < 0.01), ('tb_account_number_not_null', 'critical', ea = 0)"),
+    "ap_invoice": ("apb", _batch(AP_INVOICE_SQL), """count(*) FILTER (WHERE vendor_code = '') AS ep,
+        count(*) FILTER (WHERE status NOT IN ('open', 'partial', 'paid', 'void')) AS bs,
+        count(*) FILTER (WHERE abs(balance - (total_amount - paid_amount)) > 0.01) AS inc""",
+        "('ap_vendor_code_not_null', 'critical', ep = 0), ('ap_valid_status_enum', 'warning', bs = 0), "
+        "('ap_balance_consistency', 'warning', inc = 0)"),
+    "ar_invoice": ("arb", _batch(AR_INVOICE_SQL), """count(*) FILTER (WHERE customer_code = '') AS ep,
+        count(*) FILTER (WHERE status NOT IN ('open', 'partial', 'paid', 'void')) AS bs""",
+        "('ar_customer_code_not_null', 'critical', ep = 0), ('ar_valid_status_enum', 'warning', bs = 0)"),
+    "chart_of_accounts": ("coab", _batch(COA_SQL), "count(*) FILTER (WHERE account_type = '') AS et",
+                          "('coa_account_type_not_null', 'critical', et = 0)"),
+    "vendor": ("vb", _batch(VENDOR_SQL), "count(*) FILTER (WHERE vendor_name = '') AS en",
+               "('vendor_name_completeness', 'warning', en = 0)"),
+    "customer": ("cb", _batch(CUSTOMER_SQL), "count(*) FILTER (WHERE customer_name = '') AS en",
+                 "('customer_name_completeness', 'warning', en = 0)"),
+}
+
+_CHECKS_CTE = "WITH " + ",\n".join(f"{alias} AS ({sql})" for alias, sql, _, _ in _CHECK_ROWS.values()) + ",\n" + \
+    "results AS (\n" + "\nUNION ALL\n".join(
+        f"SELECT run_id, tenant_id, '{obj}' AS object_name, check_name, severity, coalesce(passed, false) AS passed "
+        f"FROM (SELECT run_id, tenant_id, {aggs} FROM {alias} GROUP BY 1, 2) a, "
+        f"LATERAL (VALUES {rows}) v(check_name, severity, passed)"
+        for obj, (alias, _, aggs, rows) in _CHECK_ROWS.items()) + "\n)"
+
+_LANDED_RUNS = " UNION ".join(
+    f"SELECT run_id, tenant_id FROM {t}" for t in (
+        "raw_gl_detail", "raw_gl_account", "raw_trial_balance", "raw_ap_bill", "raw_ar_invoice", "raw_vendor",
+        "raw_customer"))
+
+RUN_QUALITY_CHECKS_SQL = _CHECKS_CTE + "\nSELECT run_id, tenant_id, object_name, check_name, severity, passed FROM results"
+
+_SUMMARY = f"""
+, summary AS (
+  SELECT l.run_id, l.tenant_id, CAST(coalesce(r.total, 0) AS INTEGER) AS total_checks,
+         CAST(coalesce(r.passed, 0) AS INTEGER) AS passed,
+         CAST(coalesce(r.total, 0) - coalesce(r.passed, 0) AS INTEGER) AS failed,
+         CAST(coalesce(r.crit, 0) AS INTEGER) AS critical_failures,
+         CASE WHEN coalesce(r.total, 0) > 0 THEN round(r.passed::DECIMAL(20,0) / r.total::DECIMAL(20,0), 4)::DOUBLE
+              ELSE 1.0 END AS pass_rate
+  FROM ({_LANDED_RUNS}) l
+  LEFT JOIN (SELECT run_id, count(*) AS total, count(*) FILTER (WHERE passed) AS passed,
+                    count(*) FILTER (WHERE NOT passed AND severity = 'critical') AS crit
+             FROM results GROUP BY 1) r ON l.run_id = r.run_id
+)"""
+
+RUN_CHECK_SUMMARY_SQL = _CHECKS_CTE + _SUMMARY + "\nSELECT * FROM summary"
+
+QUARANTINE_DECISION_SQL = _CHECKS_CTE + _SUMMARY + """
+SELECT run_id, tenant_id, critical_failures > 0 OR pass_rate < 0.90 AS quarantined,
+       CASE WHEN critical_failures > 0 OR pass_rate < 0.90 THEN concat_ws('; ',
+         CASE WHEN critical_failures > 0 THEN critical_failures || ' critical quality failure(s)' END,
+         CASE WHEN pass_rate < 0.90 THEN 'pass rate ' || printf('%.1f', round(pass_rate * 100, 1)) || '% below 90% threshold' END)
+       END AS reason
+FROM summary
+"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "gl_entry_normalise": GL_ENTRY_SQL,
     "coa_normalise": COA_SQL,
@@ -901,4 +972,7 @@ REFERENCE_SQL: dict[str, str] = {
     "pl_ratio_metrics": PL_RATIO_METRICS_SQL,
     "evidence_links": EVIDENCE_LINKS_SQL,
     "transformation_log": TRANSFORMATION_LOG_SQL,
+    "run_quality_checks": RUN_QUALITY_CHECKS_SQL,
+    "run_check_summary": RUN_CHECK_SUMMARY_SQL,
+    "quarantine_decision": QUARANTINE_DECISION_SQL,
 }

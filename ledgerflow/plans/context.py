@@ -2,9 +2,11 @@
 
 ``Warehouse(spark, root)`` reads nothing up front.  Each property returns a
 lazy DataFrame; contract views are the normalised form of the landed raw
-objects (complete runs, latest version per key).  Jobs that materialise the
-contract tables write exactly these views, and analytics can be pointed at
-the materialised copies instead through ``Warehouse.from_tables``.
+objects (complete runs, latest version per key).  When the root is a store
+published by the sync load, its contract and platform tables are read from
+the published versions instead — partitioned by tenant and fiscal year for
+the ledger, so period filters prune whole folders.  ``Warehouse.from_tables``
+takes any tables as given DataFrames.
 """
 
 from __future__ import annotations
@@ -14,7 +16,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import normalise as N
+from ledgerflow.sinks import store
 from ledgerflow.sources.readers import read_platform, read_raw
+from ledgerflow.sources.schemas import PLATFORM_SCHEMAS
 
 
 class Warehouse:
@@ -28,6 +32,11 @@ class Warehouse:
         """A warehouse whose named tables (raw, platform or contract) are given DataFrames."""
         return cls(spark, root, tables)
 
+    @cached_property
+    def published(self) -> dict[str, str]:
+        """Published table versions when the root is a sync-load store (one manifest read), else empty."""
+        return store.current_versions(self.spark, self.root)
+
     def raw(self, table: str) -> DataFrame:
         if table in self._overrides:
             return self._overrides[table]
@@ -36,12 +45,16 @@ class Warehouse:
     def platform(self, table: str) -> DataFrame:
         if table in self._overrides:
             return self._overrides[table]
+        if table in self.published:
+            return self.spark.read.schema(PLATFORM_SCHEMAS[table]).parquet(self.published[table])
         return read_platform(self.spark, self.root, table)
 
     def contract(self, target: str) -> DataFrame:
         if target in self._overrides:
             return self._overrides[target]
         n = N.BY_TARGET[target]
+        if target in self.published:
+            return self.spark.read.parquet(self.published[target]).select(*n.columns)
         return n.current(self.raw(n.raw_table), self.sync_run)
 
     # platform tables

@@ -184,3 +184,17 @@ def test_csv_export_shape(spark, root):
     lines = operations.gl_csv_export(spark, root).orderBy("line_number").collect()
     assert lines[0]["line"].startswith("posting_date,document_number") or lines[0]["line"] == "No data"
     assert [r["line_number"] for r in lines] == list(range(1, len(lines) + 1))
+
+
+def test_reports_on_published_store_match_raw(spark, root):
+    target = scratch_path(spark, "published-test")
+    loads.full_sync_load(spark, root, target)
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
+
+    for fn in (reports.income_statement, reports.ar_aging, reports.budget_variance):
+        from_raw = rows(fn(spark, root))
+        from_store = rows(fn(spark, target))
+        assert from_raw == from_store, fn.__name__
+    plan = reports.budget_variance(spark, target)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "fiscal_year" in plan

@@ -35,7 +35,7 @@ from ledgerflow.functions.parse import (
     parse_modified,
     parse_money,
 )
-from ledgerflow.sources.schemas import ADDRESS
+from ledgerflow.sources.schemas import ADDRESS, RAW_FIELDS
 
 _LANDING = ("tenant_id", "connection_id", "run_id", "extracted_at")
 
@@ -203,7 +203,7 @@ class Normaliser:
                                  if "WHENMODIFIED" in raw.columns else F.lit(None).cast("timestamp")})
         if self.drop_missing_id:
             keyed = keyed.filter(F.col(self.id_col) != "")
-        return latest_version(keyed, key)
+        return latest_version(keyed, key, RAW_FIELDS[self.raw_table])
 
     def current(self, raw: DataFrame, sync_run: DataFrame) -> DataFrame:
         """The contract table: complete runs only, latest version per natural key."""
@@ -215,18 +215,20 @@ class Normaliser:
         return self.project(self.latest_raw(raw, key)).select(*self.columns)
 
 
-def latest_version(typed: DataFrame, key: tuple[str, ...] | list[str]) -> DataFrame:
+def latest_version(typed: DataFrame, key: tuple[str, ...] | list[str], tiebreak: tuple[str, ...] = ()) -> DataFrame:
     """Keep one row per key: latest ``_modified`` (NULL oldest), then latest landing.
 
-    Remaining ties are exact copies; run and connection ids only make the pick
-    deterministic.
+    Run and connection ids, then the ``tiebreak`` columns (the raw source
+    fields, in binary string order) make the pick deterministic when two
+    different versions share stamp and landing time; the extra sort keys are
+    only compared between rows that tie.
     """
     order = [
         F.col("_modified").desc_nulls_last(),
         F.col("extracted_at").desc_nulls_last(),
         F.col("run_id").desc(),
         F.col("connection_id").desc(),
-    ]
+    ] + [F.col(c).desc_nulls_last() for c in tiebreak if c in typed.columns]
     w = Window.partitionBy(*key).orderBy(*order)
     return typed.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from ledgerflow.functions.classify import BS_RULES, PL_RULES
 from ledgerflow.plans import defaults as D
+from ledgerflow.sources.schemas import RAW_FIELDS
 
 _DATE_FORMATS = "['%m/%d/%Y', '%Y-%m-%d', '%m/%d/%Y %H:%M:%S', '%Y-%m-%dT%H:%M:%S']"
 _MODIFIED = "try_strptime(trim(WHENMODIFIED), '%Y-%m-%dT%H:%M:%SZ')"
@@ -52,6 +53,14 @@ def _line_case(rules: dict) -> str:
     return "CASE " + " ".join(parts) + " END"
 
 
+def _with_ties(sql: str, table: str) -> str:
+    """Order versions that tie on stamp, landing, run and connection by their raw fields (NULLs last)."""
+    fields = RAW_FIELDS[table]
+    ties = ", ".join(f"{c} AS _t{i}" for i, c in enumerate(fields))
+    order = ", ".join(f"_t{i} DESC NULLS LAST" for i in range(len(fields)))
+    return sql.replace(" AS _modified", f" AS _modified, {ties}", 1).replace(_LATEST, f"{_LATEST}, {order}")
+
+
 GL_ENTRY_SQL = f"""
 SELECT tenant_id, connection_id, external_id, run_id, posting_date, document_number, description, account_number,
        account_name, amount,
@@ -176,6 +185,14 @@ QUALIFY row_number() OVER (PARTITION BY tenant_id, {party}_code ORDER BY {_LATES
 VENDOR_SQL = _party_sql("raw_vendor", "vendor", "VENDORID", False)
 CUSTOMER_SQL = _party_sql("raw_customer", "customer", "CUSTOMERID", True)
 
+GL_ENTRY_SQL = _with_ties(GL_ENTRY_SQL, "raw_gl_detail")
+COA_SQL = _with_ties(COA_SQL, "raw_gl_account")
+TRIAL_BALANCE_SQL = _with_ties(TRIAL_BALANCE_SQL, "raw_trial_balance")
+AP_INVOICE_SQL = _with_ties(AP_INVOICE_SQL, "raw_ap_bill")
+AR_INVOICE_SQL = _with_ties(AR_INVOICE_SQL, "raw_ar_invoice")
+VENDOR_SQL = _with_ties(VENDOR_SQL, "raw_vendor")
+CUSTOMER_SQL = _with_ties(CUSTOMER_SQL, "raw_customer")
+
 _VIEWS = {
     "gl": GL_ENTRY_SQL, "coa": COA_SQL, "tb": TRIAL_BALANCE_SQL, "ap": AP_INVOICE_SQL, "ar": AR_INVOICE_SQL,
     "vendor": VENDOR_SQL, "customer": CUSTOMER_SQL,
@@ -970,7 +987,7 @@ REFERENCE_SQL: dict[str, str] = {
     "balance_sheet_statement": BALANCE_SHEET_STATEMENT_SQL,
     "balance_ratio_metrics": BALANCE_RATIO_METRICS_SQL,
     "pl_ratio_metrics": PL_RATIO_METRICS_SQL,
-    "evidence_links": EVIDENCE_LINKS_SQL,
+    "evidence_links": _with_ties(EVIDENCE_LINKS_SQL, "raw_gl_detail"),
     "transformation_log": TRANSFORMATION_LOG_SQL,
     "run_quality_checks": RUN_QUALITY_CHECKS_SQL,
     "run_check_summary": RUN_CHECK_SUMMARY_SQL,

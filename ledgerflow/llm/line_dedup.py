@@ -29,10 +29,11 @@ def _lines(docs: DataFrame, doc_id: str, text: str, site: str, min_words: int) -
     return lines.filter(spaces >= min_words - 1).select("id", "site", "place", F.xxhash64(line).alias("line"))
 
 
-def widespread_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source",
-                     min_sites: int = 10, min_words: int = 4) -> DataFrame:
-    """(line, id, place): hash and first place of every line found on at least ``min_sites`` distinct sites."""
-    lines = _lines(docs, doc_id, text, site, min_words)
+def widespread_lines(lines: DataFrame, min_sites: int = 10) -> DataFrame:
+    """(line, id, place): hash and first place of every line found on at least ``min_sites`` distinct sites.
+
+    ``lines`` has columns line, site, id and place.
+    """
     spread = saved(
         lines.groupBy("line").agg(
             F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"),
@@ -55,10 +56,10 @@ def remove_widespread_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     Rows without a site count as one site.  A null text stays null; a text of
     which every line goes is empty.  Ids must be distinct.
     """
-    wide = saved(widespread_lines(docs, doc_id, text, site, min_sites, min_words), "widespread-lines")
+    lines = saved(_lines(docs, doc_id, text, site, min_words), "lines")
+    wide = saved(widespread_lines(lines, min_sites), "widespread-lines")
     # A line that very many documents share is a hot key on one side only, which adaptive skew joins split.
-    places = (_lines(docs, doc_id, text, site, min_words)
-              .join(wide.select("line", F.col("id").alias("first_id"), F.col("place").alias("first_place")), "line")
+    places = (lines.join(wide.select("line", F.col("id").alias("first_id"), F.col("place").alias("first_place")), "line")
               .filter("id != first_id or place != first_place")
               .groupBy("id").agg(F.collect_list("place").alias("_places")))
     places = places.withColumnRenamed("id", "_id")

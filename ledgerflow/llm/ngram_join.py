@@ -2,8 +2,8 @@
 
 Two documents link when the Jaccard similarity of their shingle sets reaches a
 percentage.  Candidates come from exact partition keys: a linked pair differs
-in at most d shingles, so of more than d parts of the hash range some part is
-the same in both.  The documents of a candidate group are compared by a sparse
+in at most d shingles, so of d + k parts of the hash range at least k are the
+same in both.  Pairs with fewer equal parts are discarded.  The documents of a candidate group are compared by a sparse
 matrix product in blocks: document rows times shingle columns, accumulated
 into overlap counts and held against the bound that the set sizes give.
 """
@@ -12,15 +12,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import components, saved
 from ledgerflow.llm.words import NOT_SPACE, mix, shingle_sets, text_blocks, word_hashes
 
-#: Documents on each side of one block of the matrix product.
-BLOCK = 512
-_STAR = np.uint64(0x5851F42D4C957F2D)
+#: Shingles in one block of the matrix product.
+BLOCK = 1_000_000
+#: Documents with an equal part up to which all their pairs are counted; larger groups are compared as a whole.
+PAIRED = 256
+_SECOND = np.uint64(0x5851F42D4C957F2D)
 
 
 def size_bands(percent: int, largest: int) -> np.ndarray:
@@ -31,11 +33,15 @@ def size_bands(percent: int, largest: int) -> np.ndarray:
     return np.array(first + [first[-1] * 100 // percent + 1], dtype=np.int64)
 
 
-def partition_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(set number, key) rows such that two sets at or above ``percent`` have a key in common."""
+def partition_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(set number, key) rows, and for each set the number of keys that it shares with every set it links with.
+
+    Of two linked sets, the smaller number holds.
+    """
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    shared = np.ones(len(sets), np.int64)
     if not sizes.sum():
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), shared
     bands = size_bands(percent, int(sizes.max()))
     own = np.searchsorted(bands, sizes, side="right") - 1
     shingles = np.concatenate(sets)
@@ -45,7 +51,9 @@ def partition_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np
         used = band >= 0
         small = bands[np.maximum(band, 0) + 1] - 1
         differ = (100 - percent) * (small + small * 100 // percent) // (100 + percent)
-        parts = np.where(used, differ + 2 + differ // 40, 0)
+        shared = np.where(used, 1 + differ // 12, shared)  # the lower band has the smaller number
+        blank = 1 + differ // 25
+        parts = np.where(used, differ + blank + 1 + differ // 12, 0)
         first = np.cumsum(parts) - parts
         take = np.repeat(used, sizes)
         rows = shingles[take]
@@ -55,25 +63,14 @@ def partition_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np
         np.add.at(value, place, mix(rows))
         empty = np.bincount(place, minlength=len(value)) == 0
         owner = np.repeat(np.arange(len(sets)), parts)
-        # Equal parts outnumber the empty ones unless a set has very many of those; then they count too.
-        many = np.bincount(owner, empty, len(sets)) >= parts - differ
+        # Up to ``blank`` equal parts may be empty and have no key; a set with more empty parts keeps keys for them.
+        many = np.bincount(owner, empty, len(sets)) > blank
         keep = ~empty | many[owner]
         part = np.arange(len(value)) - np.repeat(first, parts)
         label = (band[owner] * (1 << 32) + part).astype(np.uint64)
         owners.append(owner[keep])
         keys.append(mix(value + mix(label + np.uint64(1)))[keep])
-    return np.concatenate(owners), np.concatenate(keys)
-
-
-def _combine(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fewer rows that connect the same documents: a key stays with its first one, which the others join once."""
-    order = np.lexsort((ids, keys))
-    ids, keys = ids[order], keys[order]
-    head = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
-    first = ids[head][np.cumsum(head) - 1] if len(ids) else ids
-    joined = np.unique(np.stack([first[~head], ids[~head]], axis=1), axis=0)
-    joined = np.concatenate([joined, np.repeat(np.unique(joined[:, 0])[:, None], 2, axis=1)])
-    return np.concatenate([ids[head], joined[:, 1]]), np.concatenate([keys[head], mix(joined[:, 0].astype(np.uint64) ^ _STAR)])
+    return np.concatenate(owners), np.concatenate(keys), shared
 
 
 def _sets(column: pa.Array, width: int) -> list[np.ndarray]:
@@ -90,24 +87,40 @@ def _lists(owner: np.ndarray, values: np.ndarray, count: int) -> pa.Array:
 
 
 def describe(docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
-    """(id, n_shingles, digest of the set, candidate keys) of every document."""
+    """(id, n_shingles, digest of the set, candidate keys, keys shared with any linked document) of every document."""
 
     def run(batches):
         for batch in batches:
-            ids = batch.column("id").to_numpy()
             sets = _sets(batch.column("text"), width)
-            owner, keys = partition_keys(sets, percent)
-            linked, keys = _combine(ids[owner], keys)
-            order = np.argsort(ids)
-            digests = np.array([(mix(s).sum(), mix(s ^ _STAR).sum()) for s in sets], np.uint64).reshape(-1, 2).T
+            owner, keys, shared = partition_keys(sets, percent)
+            digests = np.array([(mix(s).sum(), mix(s ^ _SECOND).sum()) for s in sets], np.uint64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
-                 *(pa.array(d.copy().view(np.int64)) for d in digests),
-                 _lists(order[np.searchsorted(ids[order], linked)], keys, len(ids))],
-                ["id", "n_shingles", "digest1", "digest2", "keys"])
+                 *(pa.array(d.copy().view(np.int64)) for d in digests), _lists(owner, keys, len(sets)),
+                 pa.array(shared)],
+                ["id", "n_shingles", "digest1", "digest2", "keys", "shared"])
 
     return docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
-        run, "id long, n_shingles long, digest1 long, digest2 long, keys array<long>")
+        run, "id long, n_shingles long, digest1 long, digest2 long, keys array<long>, shared long")
+
+
+def candidate_links(keyed: DataFrame) -> DataFrame:
+    """(a, b) rows that connect all documents which may link, from (id, keys, shared).
+
+    Up to ``PAIRED`` documents with a key in common are counted as pairs; a pair
+    needs as many common keys as a link has.  The members of a larger group are
+    all connected, without forming their pairs.
+    """
+    rows = keyed.select(F.explode("keys").alias("key"), F.struct("id", "shared").alias("doc"))
+    by_key = Window.partitionBy("key").orderBy("doc")
+    ranked = rows.select(
+        "doc", F.count("*").over(Window.partitionBy("key")).alias("size"), F.first("doc").over(by_key).alias("first"),
+        F.collect_list("doc").over(by_key.rowsBetween(-PAIRED, -1)).alias("earlier")).filter(F.size("earlier") > 0)
+    other = F.when(F.col("size") <= PAIRED, F.transform("earlier", lambda d: F.struct(d.alias("d"), F.lit(1).alias("n"))))
+    other = other.otherwise(F.array(F.struct(F.col("first").alias("d"), F.lit(1 << 30).alias("n"))))
+    pairs = ranked.select("doc", F.inline(other)).groupBy(
+        F.col("doc.id").alias("a"), F.col("d.id").alias("b"), F.least("doc.shared", "d.shared").alias("least"))
+    return pairs.agg(F.sum("n").alias("n")).filter("n >= least").select("a", "b")
 
 
 def block_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> np.ndarray:
@@ -143,14 +156,14 @@ def block_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, perce
 def _tiles(members: DataFrame, percent: int) -> DataFrame:
     """Copy each member (id, component, n_shingles) to the blocks in which it meets its possible partners.
 
-    Components up to ``BLOCK`` documents share blocks.  Larger ones are split by
+    Components up to ``BLOCK`` shingles share blocks.  Larger ones are split by
     size band and id, and every two parts of one band or of neighbouring bands
     make a block.
     """
     # A little under one band for the largest size ratio of a link, so that rounding never parts a pair by two bands.
     band = F.floor(F.log("n_shingles") / F.log(F.lit(100 / percent)) * (1 - 1e-9)).cast("int")
     members = members.withColumn("band", band)
-    sizes = members.groupBy("component", "band").agg(F.count("*").alias("n"))
+    sizes = members.groupBy("component", "band").agg(F.sum("n_shingles").alias("n"))
     sizes = sizes.withColumn("parts", F.ceil(F.col("n") / BLOCK).cast("int"))
     whole = sizes.groupBy("component").agg(
         F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("band", "parts"))).alias("parts"))
@@ -192,12 +205,13 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     wordless texts have none and stay alone.  Ids must be distinct integers.
     """
     described = saved(describe(docs, doc_id, text, width, percent), "shingles")
-    keys = described.select("id", F.explode("keys").alias("key"))
-    first = F.expr("first(id) over (partition by key order by id rows between unbounded preceding and current row)")
-    candidates = components(keys.select(F.col("id").alias("a"), first.alias("b")).filter("a != b"))
-
     digest = ["n_shingles", "digest1", "digest2"]
-    classes = described.filter("n_shingles > 0").groupBy(*digest).agg(F.min("id").alias("first_id"))
+    # Equal sets go on as one document; copies merge before the shuffle.
+    classes = described.filter("n_shingles > 0").groupBy(*digest).agg(
+        F.min(F.struct("id", "shared", "keys")).alias("first"))
+    classes = saved(classes.select(*digest, F.col("first.id").alias("first_id"), "first.keys", "first.shared"), "classes")
+    candidates = components(candidate_links(classes.select(F.col("first_id").alias("id"), "keys", "shared")))
+    classes = classes.drop("keys", "shared")
     members = classes.select(F.col("first_id").alias("id"), "n_shingles").join(
         candidates.withColumnRenamed("node", "id"), "id")
     tiles = _tiles(members, percent)

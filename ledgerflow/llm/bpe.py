@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from ledgerflow.llm.arrow import add_columns
+from ledgerflow.llm.words import text_blocks
 
 WORD_END = "</w>"
 #: Words cached by a task before the cache is emptied.
@@ -140,8 +141,8 @@ def encode(df: DataFrame, vocabulary_path: str, text: str = "text", ids: str = "
         def compute(batch: pa.RecordBatch) -> list:
             out, sizes = [], []
             column = batch.column(text)
-            for first in range(0, len(column), 256):
-                texts = [words_of(x) for x in column[first:first + 256].to_pylist()]
+            for first, last in text_blocks(column):
+                texts = [words_of(x) for x in column[first:last].to_pylist()]
                 if len(cache) > CACHED_WORDS:
                     cache.clear()
                 if not cache:

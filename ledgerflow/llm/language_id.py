@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrow import add_columns
+from ledgerflow.llm.words import text_blocks
 
 UNDETERMINED = "und"
 WORD_START = "▁"
@@ -27,8 +28,8 @@ LONGEST_PIECE = 16
 UNKNOWN = 1e-7
 #: Expected uses that every piece has in every language before any text is seen.
 PRIOR_USES = 0.05
-#: Words scored by a task and kept before they are forgotten.
-CACHED_WORDS = 1 << 19
+#: Scored words that a worker process keeps, across its tasks, before it forgets them.
+CACHED_WORDS = 700_000
 
 
 def sentencepiece_pieces(path: str) -> list[str]:
@@ -110,6 +111,18 @@ class LanguageModel:
         self.chance[[0, -1]] = 0
         self.chance /= self.chance.sum(axis=0)
         self.chance[-1] = UNKNOWN
+        self.index: dict[str, int] = {}
+        self.scores = np.zeros((0, len(languages)))
+
+    def known(self, words: set[str]) -> tuple[dict[str, int], np.ndarray]:
+        """Row of each scored word, and the scores by (row, language), with all of ``words`` among them."""
+        if len(self.index) > CACHED_WORDS:
+            self.index.clear()
+            self.scores = self.scores[:0]
+        new = [w for w in words if w not in self.index]
+        self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
+        self.scores = np.concatenate([self.scores, word_scores(new, self.number, self.chance)])
+        return self.index, self.scores
 
 
 def words_of(text: str | None) -> list[str]:
@@ -178,21 +191,13 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text", language:
     def start():
         current = shared.value
         names = np.array([*current.languages, UNDETERMINED], object)
-        index: dict[str, int] = {}
-        table = np.zeros((0, len(current.languages)))
 
         def compute(batch: pa.RecordBatch) -> list:
-            nonlocal table
             best, shares = [], []
             column = batch.column(text)
-            for first in range(0, len(column), 256):
-                texts = [words_of(t) for t in column[first:first + 256].to_pylist()]
-                if len(index) > CACHED_WORDS:
-                    index.clear()
-                    table = table[:0]
-                new = [w for w in set(chain.from_iterable(texts)) if w not in index]
-                index.update(zip(new, range(len(index), len(index) + len(new))))
-                table = np.concatenate([table, word_scores(new, current.number, current.chance)])
+            for first, last in text_blocks(column):
+                texts = [words_of(t) for t in column[first:last].to_pylist()]
+                index, table = current.known(set(chain.from_iterable(texts)))
                 for words in texts:
                     if not words or not current.languages:
                         best.append(len(names) - 1)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,15 +18,35 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link every node of a partition to the smallest node that it reaches within the partition."""
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (above := parent.setdefault(node, node)) != node:
+            parent[node] = node = parent[above]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
+            a, b = root(a), root(b)
+            parent[max(a, b)] = min(a, b)
+    nodes = list(parent)
+    yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(map(root, nodes), pa.int64())], ["a", "b"])
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (columns a, b); the component is its smallest node.
 
-    Alternates two steps until no link changes: each node's larger neighbours
+    Dense groups are first thinned to a tree in each of fewer partitions.  Then
+    alternates two steps until no link changes: each node's larger neighbours
     are linked to its smallest neighbour, then so are its smaller ones.  A
     node's neighbours are never gathered: their minimum is aggregated before
     the shuffle and joined back.  A node linked with itself is kept.
     """
-    nodes = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    fewer = max(1, int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 16)
+    thinned = links.select("a", "b").coalesce(fewer).mapInArrow(_forest, "a long, b long")
+    nodes = saved(thinned.distinct(), "links")
     current, before = nodes.filter("a != b"), None
     while True:
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -48,7 +48,17 @@ def apply_line_overrides(coa: DataFrame, overrides: DataFrame) -> DataFrame:
     )
 
 
-def ancestor_paths(coa: DataFrame, max_rounds: int = 32) -> DataFrame:
+def without_cycles(coa: DataFrame) -> DataFrame:
+    """``coa`` with one parent removed from every cycle: that of its smallest account number, which becomes a root."""
+    # All ancestors of an account on a cycle lie on that cycle.
+    cyclic = _all_paths(coa).groupBy("tenant_id", "account_number").agg(
+        F.min("ancestor").alias("_least"), F.max(F.col("ancestor") == F.col("account_number")).alias("_cyclic"))
+    roots = cyclic.filter("_cyclic and _least = account_number").select("tenant_id", "account_number", "_cyclic")
+    return coa.join(roots, ["tenant_id", "account_number"], "left").withColumn(
+        "parent_account", F.when(F.col("_cyclic").isNull(), F.col("parent_account"))).drop("_cyclic")
+
+
+def ancestor_paths(coa: DataFrame) -> DataFrame:
     """(tenant_id, account_number, ancestor, distance) for every ancestor of every account.
 
     Parents point within the tenant; a parent missing from the chart ends the
@@ -58,6 +68,11 @@ def ancestor_paths(coa: DataFrame, max_rounds: int = 32) -> DataFrame:
     from the lineage by a checkpoint.  On a cycle the walk stops before it
     revisits an account, so an account is never its own ancestor.
     """
+    return _all_paths(coa).filter(F.col("ancestor") != F.col("account_number"))
+
+
+def _all_paths(coa: DataFrame) -> DataFrame:
+    """The closure, in which an account on a cycle is its own ancestor."""
     accounts = coa.select("tenant_id", "account_number", "parent_account")
     known = coa.select("tenant_id", F.col("account_number").alias("parent_account"))
     paths = (
@@ -67,7 +82,7 @@ def ancestor_paths(coa: DataFrame, max_rounds: int = 32) -> DataFrame:
     )
     paths = cut_lineage(paths)
     size = paths.count()
-    for _ in range(max_rounds):
+    while True:
         p, q = paths.alias("p"), paths.alias("q")
         longer = p.join(
             q, (F.col("p.tenant_id") == F.col("q.tenant_id")) & (F.col("p.ancestor") == F.col("q.account_number"))
@@ -87,7 +102,7 @@ def ancestor_paths(coa: DataFrame, max_rounds: int = 32) -> DataFrame:
         if new_size == size:
             break
         size = new_size
-    return paths.filter(F.col("ancestor") != F.col("account_number"))
+    return paths
 
 
 def hierarchy_rollup(coa: DataFrame, gl: DataFrame, fiscal_year: int) -> DataFrame:
@@ -106,7 +121,7 @@ def hierarchy_rollup(coa: DataFrame, gl: DataFrame, fiscal_year: int) -> DataFra
     own_all = accounts.join(own, ["tenant_id", "account_number"], "left").select(
         "tenant_id", "account_number", F.coalesce(F.col("_own"), F.lit(0)).cast("decimal(28,2)").alias("own_net")
     )
-    paths = ancestor_paths(coa)
+    paths = ancestor_paths(without_cycles(coa))
     shape = paths.groupBy("tenant_id", "account_number").agg(
         F.count("*").cast("int").alias("depth"),
         F.max_by("ancestor", "distance").alias("root_account"),

@@ -289,8 +289,11 @@ def close_checklist(
 
 
 def unbalanced_journals(gl: DataFrame) -> DataFrame:
-    """Journals (connection and document number) whose debits and credits do not net to zero."""
-    j = gl.groupBy("tenant_id", "connection_id", "document_number").agg(
+    """Journals (connection and document number) whose debits and credits do not net to zero.
+
+    Lines without a document number belong to no journal and are left out.
+    """
+    j = gl.filter(F.col("document_number") != "").groupBy("tenant_id", "connection_id", "document_number").agg(
         F.count("*").cast("bigint").alias("lines"),
         F.sum("debit_amount").cast(AMOUNT).alias("total_debit"),
         F.sum("credit_amount").cast(AMOUNT).alias("total_credit"),

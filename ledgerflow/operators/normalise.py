@@ -19,8 +19,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerflow.functions.calendar import fiscal_period, fiscal_year
 from ledgerflow.functions.parse import (
@@ -35,7 +36,7 @@ from ledgerflow.functions.parse import (
     parse_modified,
     parse_money,
 )
-from ledgerflow.sources.schemas import ADDRESS, RAW_FIELDS
+from ledgerflow.sources.schemas import ADDRESS, RAW_FIELDS, raw_schema
 
 _LANDING = ("tenant_id", "connection_id", "run_id", "extracted_at")
 
@@ -205,6 +206,11 @@ class Normaliser:
             keyed = keyed.filter(F.col(self.id_col) != "")
         return latest_version(keyed, key, RAW_FIELDS[self.raw_table])
 
+    def schema(self, spark: SparkSession) -> StructType:
+        """Schema of the contract table, for reading it without guessing the types of partition values."""
+        empty = spark.createDataFrame([], raw_schema(self.raw_table))
+        return self.project(self.latest_raw(empty, self.key)).select(*self.columns).schema
+
     def current(self, raw: DataFrame, sync_run: DataFrame) -> DataFrame:
         """The contract table: complete runs only, latest version per natural key."""
         return self.project(self.latest_raw(only_complete(raw, sync_run), self.key)).select(*self.columns)

@@ -54,7 +54,7 @@ class Warehouse:
             return self._overrides[target]
         n = N.BY_TARGET[target]
         if target in self.published:
-            return self.spark.read.parquet(self.published[target]).select(*n.columns)
+            return self.spark.read.schema(n.schema(self.spark)).parquet(self.published[target]).select(*n.columns)
         return n.current(self.raw(n.raw_table), self.sync_run)
 
     # platform tables

@@ -476,7 +476,8 @@ SELECT * FROM (
 
 EVENT_LOG_QUERY_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY created_at DESC, event_id DESC) AS INTEGER) AS rank, event_id, event_type, source,
-       created_at, CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.run_id') END AS run_id
+       created_at, CASE WHEN json_valid(payload) AND json_type(payload, '$.run_id') = 'VARCHAR'
+                        THEN json_extract_string(payload, '$.run_id') END AS run_id
 FROM (SELECT DISTINCT ON (event_id) * FROM platform_event ORDER BY event_id)
 ORDER BY created_at DESC, event_id DESC LIMIT 50
 """
@@ -576,7 +577,7 @@ UNBALANCED_JOURNALS_SQL = _with("""
 SELECT tenant_id, connection_id, document_number, CAST(count(*) AS BIGINT) AS lines,
        CAST(sum(debit_amount) AS DECIMAL(28,2)) AS total_debit, CAST(sum(credit_amount) AS DECIMAL(28,2)) AS total_credit,
        CAST(sum(debit_amount) - sum(credit_amount) AS DECIMAL(28,2)) AS difference
-FROM gl GROUP BY 1, 2, 3 HAVING abs(sum(debit_amount) - sum(credit_amount)) >= 0.01
+FROM gl WHERE document_number <> '' GROUP BY 1, 2, 3 HAVING abs(sum(debit_amount) - sum(credit_amount)) >= 0.01
 """, "gl")
 
 KPI_DSO_DPO_SQL = _with(f"""

@@ -60,11 +60,12 @@ def current_versions(spark: SparkSession, target: str) -> dict[str, str]:
     return {r["table_name"]: r["version_path"] for r in latest.collect()}
 
 
-def published_fingerprints(spark: SparkSession, target: str) -> set[str]:
+def latest_fingerprint(spark: SparkSession, target: str, table: str) -> str | None:
+    """The fingerprint with which ``table`` was last published."""
     m = read_manifest(spark, target)
     if m is None:
-        return set()
-    return {r["fingerprint"] for r in m.select("fingerprint").distinct().collect() if r["fingerprint"]}
+        return None
+    return m.filter(F.col("table_name") == table).agg(F.max_by("fingerprint", "published_at")).first()[0]
 
 
 def read_table(spark: SparkSession, target: str, table: str) -> DataFrame | None:

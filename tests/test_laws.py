@@ -142,6 +142,26 @@ def test_full_sync_load_rerun_reports_same(spark, root):
     gl = store.read_table(spark, target, "gl_entry")
     assert gl.count() == ledger.gl_entry_normalise(spark, root).count()
 
+    # Another parameter publishes again.
+    loads.full_sync_load(spark, root, target, fiscal_year=2024)
+    assert store.read_manifest(spark, target).select("publish_id").distinct().count() == 2
+
+
+def test_stored_rows_stay_unless_their_key_comes_again(spark):
+    schema = "tenant_id string, fiscal_year int, fiscal_period int, value int"
+    old = spark.createDataFrame([("t", 2024, None, 1), ("t", 2025, None, 2), ("t", 2025, 3, 3)], schema)
+    new = spark.createDataFrame([("t", 2025, None, 9)], schema)
+    rows = loads._upserted(new, old, ["tenant_id", "fiscal_year", "fiscal_period"]).collect()
+    assert {tuple(r) for r in rows} == {("t", 2024, None, 1), ("t", 2025, None, 9), ("t", 2025, 3, 3)}
+
+
+def test_any_changed_value_changes_the_fingerprint(spark):
+    one = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    same = spark.createDataFrame([("b", 2), ("a", 1)], "k string, v int")
+    other = spark.createDataFrame([("a", 1), ("b", 3)], "k string, v int")
+    assert loads._fingerprint([one], 2025) == loads._fingerprint([same], 2025)
+    assert len({loads._fingerprint([one], 2025), loads._fingerprint([other], 2025), loads._fingerprint([one], 2024)}) == 3
+
 
 def test_approx_profile_within_tolerance(spark, root):
     exact = {(r["table_name"], r["column_name"]): r for r in audit.column_profile(spark, root).collect()}

@@ -252,3 +252,60 @@ def test_csv_file_written(spark, data_dir, tmp_path):
     lines = text.splitlines()
     assert lines[0] == "posting_date,document_number,description,account_number,debit_amount,credit_amount,dimension_1"
     assert len(lines) >= 2
+
+
+def test_accounts_on_a_cycle_roll_up_to_one_root(spark):
+    import decimal
+
+    from ledgerflow.operators.accounts import hierarchy_rollup
+
+    coa = spark.createDataFrame([("t", "A", "B"), ("t", "B", "A"), ("t", "C", "B"), ("t", "D", None)],
+                                "tenant_id string, account_number string, parent_account string")
+    gl = spark.createDataFrame([("t", a, 2025, decimal.Decimal(10), decimal.Decimal(0)) for a in "ABCD"],
+                               "tenant_id string, account_number string, fiscal_year int, debit_amount decimal(18,2), "
+                               "credit_amount decimal(18,2)")
+    rows = {r["account_number"]: r for r in hierarchy_rollup(coa, gl, 2025).collect()}
+    assert {a for a, r in rows.items() if r["depth"] == 0} == {"A", "D"}
+    assert (int(rows["A"]["rollup_net"]), int(rows["B"]["rollup_net"]), rows["C"]["root_account"]) == (30, 20, "A")
+
+
+def test_event_run_id_is_a_string(spark):
+    import datetime as dt
+
+    from ledgerflow.operators.platform import event_log
+
+    payloads = ['{"run_id": 5}', '{"run_id": "r1"}', '{"run_id": ', "{}", None]
+    events = spark.createDataFrame(
+        [(i, "sync.failed", "s", p, dt.datetime(2025, 1, 1)) for i, p in enumerate(payloads)],
+        "event_id long, event_type string, source string, payload string, created_at timestamp")
+    assert {r["event_id"]: r["run_id"] for r in event_log(events).collect()} == {0: None, 1: "r1", 2: None, 3: None, 4: None}
+
+
+def test_lines_without_a_document_are_no_journal(spark):
+    import decimal
+
+    from ledgerflow.operators.analysis import unbalanced_journals
+
+    gl = spark.createDataFrame([("t", "c", d, decimal.Decimal(5), decimal.Decimal(0)) for d in ("J1", "", None)],
+                               "tenant_id string, connection_id string, document_number string, "
+                               "debit_amount decimal(18,2), credit_amount decimal(18,2)")
+    assert [r["document_number"] for r in unbalanced_journals(gl).collect()] == ["J1"]
+
+
+def test_streamed_rows_count_once_their_run_completes(spark, data_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from ledgerflow.operators import normalise as N
+    from ledgerflow.plans.context import Warehouse
+    from ledgerflow.session import scratch_path
+    from ledgerflow.streaming import ledger as S
+
+    w = Warehouse(spark, os.path.join(data_dir, "sf0.001"))
+    base = scratch_path(spark, "late-run")
+    w.raw("raw_vendor").write.parquet(f"{base}/in")
+    pending = w.sync_run.withColumn("status", F.lit("extracting"))
+    first = S.stream_current(spark, f"{base}/in", N.VENDOR, pending, f"{base}/out", f"{base}/checkpoint")
+    assert first.count() == 0
+    assert S.current_state(spark, f"{base}/out", N.VENDOR, w.sync_run).count() == w.contract("vendor").count() > 0

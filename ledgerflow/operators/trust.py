@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.hashing import hmac_sha256_hex, json_double, json_string, sorted_json
+from ledgerflow.operators.ranking import top_k
 
 # Weights of the six score dimensions, in composite order.
 WEIGHTS = (
@@ -190,3 +191,23 @@ def trust_columns(df: DataFrame, confidence: str = "confidence", risk: str = "ri
         "review_required": (checked < 0.70) | high_risk,
         "review_reason": F.when(checked < 0.70, "low_confidence").when(high_risk, "high_risk").otherwise(""),
     })
+
+
+def latest_gated_runs(outcome: DataFrame, results: DataFrame, sync_run: DataFrame, limit: int = 20) -> DataFrame:
+    """Each tenant's latest gated runs with score, gate status and failed checks (warnings first)."""
+    if not 1 <= int(limit) <= 100:
+        raise ValueError("limit must be 1..100")
+    started = sync_run.select("run_id", "started_at")
+    order = (F.col("started_at").desc_nulls_last(), F.col("run_id").desc())
+    latest = top_k(outcome.join(started, "run_id", "left"), ["tenant_id"], order, ["run_id"], limit)
+    failed = results.filter(~F.col("passed")).groupBy("run_id").agg(
+        F.collect_list(F.struct("severity", "object_name", "check_name")).alias("failed"))
+
+    def compare(a: Column, b: Column) -> Column:
+        before = (a["severity"] > b["severity"]) | ((a["severity"] == b["severity"]) & (a < b))
+        return F.when(before, -1).when(a == b, 0).otherwise(1)
+
+    names = F.transform(F.array_sort("failed", compare), lambda c: c["check_name"])
+    return latest.join(failed, "run_id", "left").select(
+        "tenant_id", "rank", "run_id", "started_at", "composite", "gate_status",
+        F.coalesce(names, F.array().cast("array<string>")).alias("failed_checks"))

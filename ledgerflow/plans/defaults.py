@@ -15,3 +15,5 @@ AS_OF_DATE = AS_OF.date()                                # reporting date for ag
 FISCAL_YEAR = 2025
 CLOSE_PERIOD = 12
 FISCAL_YEARS = (2023, 2024, 2025)
+FORECAST_DATE = dt.date(2026, 1, 1)                      # first day of forecasts and of outstanding days
+QUALITY_AS_OF = dt.datetime(2026, 1, 9, tzinfo=UTC)      # scoring instant of the quality report

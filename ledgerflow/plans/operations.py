@@ -124,6 +124,23 @@ def invoice_browse(spark: SparkSession, root: str, kind: str = "ap", limit: int
     raise ValueError("kind must be 'ap' or 'ar'")
 
 
+def chart_browse(spark: SparkSession, root: str, limit: int = 500, offset: int = 0, **filters) -> DataFrame:
+    """One page of the chart of accounts, optionally of one tenant or account type."""
+    return B.chart_page(Warehouse(spark, root).chart_of_accounts, limit=limit, offset=offset, **filters)
+
+
+def trial_balance_browse(spark: SparkSession, root: str, limit: int = 100, offset: int = 0, **filters) -> DataFrame:
+    """One page of trial-balance rows, optionally of one tenant or date."""
+    return B.trial_balance_page(Warehouse(spark, root).trial_balance, limit=limit, offset=offset, **filters)
+
+
+def party_browse(spark: SparkSession, root: str, kind: str = "vendor", **options) -> DataFrame:
+    """One page of the vendor or customer master, sorted by any column."""
+    if kind not in ("vendor", "customer"):
+        raise ValueError("kind must be 'vendor' or 'customer'")
+    return B.party_page(getattr(Warehouse(spark, root), kind), kind, **options)
+
+
 def gl_csv_export(spark: SparkSession, root: str, limit: int = 5000, offset: int = 0, **filters) -> DataFrame:
     """CSV lines of filtered ledger lines with a header."""
     return B.gl_csv_lines(Warehouse(spark, root).gl_entry, limit, offset, **filters)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import accounts as A
 from ledgerflow.operators import analysis as AN
+from ledgerflow.operators import balances as BL
 from ledgerflow.operators import normalise as N
 from ledgerflow.operators import statements as S
 from ledgerflow.plans import defaults as D
@@ -144,3 +145,43 @@ def backdated_postings(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     versions = N.GL.project(N.GL.latest_raw(N.only_complete(w.raw("raw_gl_detail"), w.sync_run), N.GL.key))
     return AN.backdated_postings(versions, w.period_status)
+
+
+def consolidated_trial_balance(spark: SparkSession, root: str) -> DataFrame:
+    """One balance per tenant, date and account over all of the tenant's connections."""
+    return BL.consolidated_trial_balance(Warehouse(spark, root).trial_balance)
+
+
+def inventory_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """How often each tenant's inventory was sold per fiscal year."""
+    w = Warehouse(spark, root)
+    return BL.inventory_turnover(w.gl_entry, w.trial_balance, w.chart_of_accounts)
+
+
+def cash_flow_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Change in cash per tenant, fiscal period and full year, by cause."""
+    w = Warehouse(spark, root)
+    return BL.cash_flow(w.gl_entry, w.chart_of_accounts)
+
+
+def cash_forecast(spark: SparkSession, root: str, as_of: dt.date = D.FORECAST_DATE) -> DataFrame:
+    """Thirteen-week cash forecast per tenant."""
+    w = Warehouse(spark, root)
+    return BL.cash_forecast(w.tenants, w.ar_invoice, w.ap_invoice, w.trial_balance, w.chart_of_accounts, as_of)
+
+
+def invoice_days_outstanding(spark: SparkSession, root: str, as_of: dt.date = D.FORECAST_DATE) -> DataFrame:
+    """Balance-weighted days past due of open receivables and payables per tenant."""
+    w = Warehouse(spark, root)
+    return BL.days_outstanding(w.tenants, w.ar_invoice, w.ap_invoice, as_of)
+
+
+def subledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Receivable and payable control accounts against open invoices, per connection."""
+    w = Warehouse(spark, root)
+    return BL.subledger_reconciliation(w.gl_entry, w.chart_of_accounts, w.ar_invoice, w.ap_invoice)
+
+
+def ledger_anomalies(spark: SparkSession, root: str, threshold: float = 3.0) -> DataFrame:
+    """Ledger lines whose amount is far out of the ordinary for their account."""
+    return BL.ledger_anomalies(Warehouse(spark, root).gl_entry, threshold)

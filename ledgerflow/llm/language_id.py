@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrow import add_columns
-from ledgerflow.llm.words import text_blocks
+from ledgerflow.llm.words import mix, text_blocks
 
 UNDETERMINED = "und"
 WORD_START = "▁"
@@ -42,7 +42,47 @@ def sentencepiece_pieces(path: str) -> list[str]:
     return sorted(p for p in pieces if len(p) <= LONGEST_PIECE)
 
 
-def _lattices(words: list[str], number: dict[str, int]):
+class PieceIndex:
+    """Finds the numbers (from 1) of many pieces at once, by a 64-bit hash of their characters."""
+
+    SLOT_BITS = 20
+
+    def __init__(self, pieces: list[str]):
+        self.count = len(pieces)
+        hashes = np.zeros(self.count, np.uint64)
+        for length in {len(p) for p in pieces}:
+            own = [i for i, p in enumerate(pieces) if len(p) == length]
+            for letter in _letters([pieces[i] for i in own], length).T:
+                hashes[own] = self.extend(hashes[own], letter)
+        self.numbers = np.argsort(hashes) + 1
+        self.hashes = hashes[self.numbers - 1]
+        self.taken = np.zeros(1 << self.SLOT_BITS, bool)
+        self.taken[self._slot(self.hashes)] = True
+
+    @staticmethod
+    def extend(hashes: np.ndarray, letter: np.ndarray) -> np.ndarray:
+        """Hashes of strings made one character longer; the empty string has hash 0."""
+        return mix(hashes + letter + np.uint64(1))
+
+    def _slot(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes >> np.uint64(64 - self.SLOT_BITS)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Piece number of every hash, 0 where there is none.  Most strings fail at the small table of taken slots."""
+        found = np.zeros(len(hashes), np.int32)
+        likely = np.flatnonzero(self.taken[self._slot(hashes)])
+        at = np.minimum(np.searchsorted(self.hashes, hashes[likely]), self.count - 1)
+        right = self.hashes[at] == hashes[likely]
+        found[likely[right]] = self.numbers[at[right]]
+        return found
+
+
+def _letters(words: list[str], length: int) -> np.ndarray:
+    """Code points by (word, place) of words of one length."""
+    return np.array(words, dtype=f"U{length}").view(np.uint32).reshape(len(words), length).astype(np.uint64)
+
+
+def _lattices(words: list[str], index: PieceIndex):
     """For words of each length: their places in ``words`` and piece numbers by (word, start, length - 1).
 
     Piece 0 is "no piece"; the number after the last piece is an unknown character.
@@ -50,14 +90,15 @@ def _lattices(words: list[str], number: dict[str, int]):
     by_length: dict[int, list[int]] = {}
     for i, word in enumerate(words):
         by_length.setdefault(len(word), []).append(i)
-    unknown = len(number) + 1
     for length, places in by_length.items():
-        spans = [(a, b) for a in range(length) for b in range(a + 1, min(length, a + LONGEST_PIECE) + 1)]
+        letters = _letters([words[i] for i in places], length)
         pieces = np.zeros((len(places), length, LONGEST_PIECE), np.int32)
-        get = number.get
-        flat = [get(w[a:b], unknown if b == a + 1 else 0) for w in map(words.__getitem__, places) for a, b in spans]
-        starts, ends = np.array(spans).T
-        pieces[:, starts, ends - starts - 1] = np.array(flat, np.int32).reshape(len(places), len(spans))
+        for start in range(length):
+            hashes = np.zeros(len(places), np.uint64)
+            for end in range(start, min(length, start + LONGEST_PIECE)):
+                hashes = index.extend(hashes, letters[:, end])
+                pieces[:, start, end - start] = index.find(hashes)
+        pieces[:, :, 0][pieces[:, :, 0] == 0] = index.count + 1
         yield np.array(places), pieces
 
 
@@ -68,22 +109,24 @@ def _forward(pieces: np.ndarray, chance: np.ndarray) -> np.ndarray:
     total[:, 0] = 1
     for end in range(1, length + 1):
         for start in range(max(0, end - LONGEST_PIECE), end):
-            total[:, end] += total[:, start] * chance[pieces[:, start, end - start - 1]]
+            piece = pieces[:, start, end - start - 1]
+            used = np.flatnonzero(piece)
+            total[used, end] += total[used, start] * chance[piece[used]]
     return total
 
 
-def word_scores(words: list[str], number: dict[str, int], chance: np.ndarray) -> np.ndarray:
+def word_scores(words: list[str], index: PieceIndex, chance: np.ndarray) -> np.ndarray:
     """Log probability of every word in every language."""
     scores = np.zeros((len(words), chance.shape[1]))
-    for places, pieces in _lattices(words, number):
+    for places, pieces in _lattices(words, index):
         scores[places] = np.log(_forward(pieces, chance)[:, -1] + 1e-300)
     return scores
 
 
-def expected_uses(words: list[str], weights: np.ndarray, number: dict[str, int], chance: np.ndarray) -> np.ndarray:
+def expected_uses(words: list[str], weights: np.ndarray, index: PieceIndex, chance: np.ndarray) -> np.ndarray:
     """Expected uses of every piece in ``words`` (one language), each segmentation weighted by its probability."""
     uses = np.zeros(len(chance))
-    for places, pieces in _lattices(words, number):
+    for places, pieces in _lattices(words, index):
         before = _forward(pieces, chance)[:, :, 0]
         length = pieces.shape[1]
         behind = np.zeros_like(before)
@@ -101,10 +144,10 @@ def expected_uses(words: list[str], weights: np.ndarray, number: dict[str, int],
 
 
 class LanguageModel:
-    """Piece numbers, language names and piece probabilities by (piece, language)."""
+    """Piece index, language names and piece probabilities by (piece, language)."""
 
     def __init__(self, pieces: list[str], languages: list[str], uses: np.ndarray | None = None):
-        self.number = {p: i + 1 for i, p in enumerate(pieces)}
+        self.pieces = PieceIndex(pieces)
         self.languages = languages
         uses = np.zeros((len(pieces) + 2, len(languages))) if uses is None else uses
         self.chance = uses + PRIOR_USES
@@ -121,7 +164,7 @@ class LanguageModel:
             self.scores = self.scores[:0]
         new = [w for w in words if w not in self.index]
         self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-        self.scores = np.concatenate([self.scores, word_scores(new, self.number, self.chance)])
+        self.scores = np.concatenate([self.scores, word_scores(new, self.pieces, self.chance)])
         return self.index, self.scores
 
 
@@ -164,7 +207,7 @@ def fit(labelled: DataFrame, pieces: list[str], text: str = "text", label: str =
                 weights = batch.column("count").to_numpy().astype(float)
                 for k, language in enumerate(current.languages):
                     own = np.flatnonzero(langs == language)
-                    total[:, k] += expected_uses(words[own].tolist(), weights[own], current.number,
+                    total[:, k] += expected_uses(words[own].tolist(), weights[own], current.pieces,
                                                  current.chance[:, k:k + 1])
             piece, k = np.nonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(k), pa.array(total[piece, k])],

@@ -11,6 +11,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from ledgerflow.llm import (bpe, chat_format, decontaminate, html_text, language_id, line_dedup, ngram_join, outliers,
@@ -183,3 +184,24 @@ def test_held_out_languages_and_quality(spark, data_dir):
     found = quality.score_quality(docs.filter(language_id.held_out("doc_id", 4, 2)).join(labels, "doc_id"), scorer).collect()
     assert sum((r["score"] >= 0.7) == (r["quality"] == 1) for r in found) >= 0.95 * len(found)
     assert all(0 <= r["score"] <= 1 for r in quality.score_quality(frame(spark, ODD), scorer).collect())
+
+
+def test_word_probability_sums_all_segmentations():
+    pieces = ["a", "b", "ab", "ba", "aba", "\u2581", "\u2581a", "c" * language_id.LONGEST_PIECE]
+    chance = np.random.default_rng(3).random((len(pieces) + 2, 2))
+    chance[0] = 0
+
+    def total(word: str) -> np.ndarray:
+        if not word:
+            return np.ones(2)
+        result = np.zeros(2)
+        for end in range(1, min(len(word), language_id.LONGEST_PIECE) + 1):
+            if word[:end] in pieces:
+                result += chance[pieces.index(word[:end]) + 1] * total(word[end:])
+            elif end == 1:
+                result += chance[-1] * total(word[1:])
+        return result
+
+    words = ["\u2581abab", "\u2581b", "\u2581\u8a9e\U0001d4b3a", "\u2581aba", "\u2581" + "c" * 17]
+    scores = language_id.word_scores(words, language_id.PieceIndex(pieces), chance)
+    np.testing.assert_allclose(scores, np.log([total(w) for w in words]))

@@ -7,6 +7,8 @@ aggregation.  Lines whose estimate lies near the threshold are counted exactly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +24,11 @@ def _lines(docs: DataFrame, doc_id: str, text: str, site: str, min_words: int) -
     """(id, site, place, line) for every line of enough words; ``line`` hashes its trimmed lower-case text."""
     # A sketch ignores empty strings, so every name gets a first character.
     named = F.concat(F.lit("="), F.coalesce(F.col(site), F.lit("")))
+    # Replacing in the whole text costs one search per character of white space; translate looks up every letter.
+    plain = reduce(lambda t, c: F.replace(t, F.lit(c), F.lit(" ")), SPACE.replace("\n", ""), F.lower(text))
     lines = docs.select(F.col(doc_id).alias("id"), named.alias("site"),
-                        F.posexplode(F.split(F.lower(text), "\n")).alias("place", "line"))
-    line = F.trim(F.translate("line", SPACE, " " * len(SPACE)))
+                        F.posexplode(F.split(plain, "\n")).alias("place", "line"))
+    line = F.trim("line")
     spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
     return lines.filter(spaces >= min_words - 1).select("id", "site", "place", F.xxhash64(line).alias("line"))
 

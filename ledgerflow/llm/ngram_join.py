@@ -3,9 +3,10 @@
 Two documents link when the Jaccard similarity of their shingle sets reaches a
 percentage.  Candidates come from exact partition keys: a linked pair differs
 in at most d shingles, so of d + k parts of the hash range at least k are the
-same in both.  Pairs with fewer equal parts are discarded.  The documents of a candidate group are compared by a sparse
-matrix product in blocks: document rows times shingle columns, accumulated
-into overlap counts and held against the bound that the set sizes give.
+same in both.  Pairs with fewer equal parts are discarded.  The documents of a
+candidate group are compared by a sparse matrix product in blocks: document
+rows times shingle columns, accumulated into overlap counts and held against
+the bound that the set sizes give.
 """
 
 from __future__ import annotations
@@ -109,18 +110,19 @@ def candidate_links(keyed: DataFrame) -> DataFrame:
 
     Up to ``PAIRED`` documents with a key in common are counted as pairs; a pair
     needs as many common keys as a link has.  The members of a larger group are
-    all connected, without forming their pairs.
+    all linked to its smallest one, without forming their pairs or bringing
+    them together in one task.
     """
     rows = keyed.select(F.explode("keys").alias("key"), F.struct("id", "shared").alias("doc"))
-    by_key = Window.partitionBy("key").orderBy("doc")
-    ranked = rows.select(
-        "doc", F.count("*").over(Window.partitionBy("key")).alias("size"), F.first("doc").over(by_key).alias("first"),
-        F.collect_list("doc").over(by_key.rowsBetween(-PAIRED, -1)).alias("earlier")).filter(F.size("earlier") > 0)
-    other = F.when(F.col("size") <= PAIRED, F.transform("earlier", lambda d: F.struct(d.alias("d"), F.lit(1).alias("n"))))
-    other = other.otherwise(F.array(F.struct(F.col("first").alias("d"), F.lit(1 << 30).alias("n"))))
-    pairs = ranked.select("doc", F.inline(other)).groupBy(
-        F.col("doc.id").alias("a"), F.col("d.id").alias("b"), F.least("doc.shared", "d.shared").alias("least"))
-    return pairs.agg(F.sum("n").alias("n")).filter("n >= least").select("a", "b")
+    # Counts merge before the shuffle, and few keys are left of them.
+    crowded = saved(rows.groupBy("key").agg(F.count("*").alias("size"), F.min("doc.id").alias("first"))
+                    .filter(F.col("size") > PAIRED).select("key", "first"), "crowded-keys")
+    stars = rows.join(crowded, "key").select(F.col("doc.id").alias("a"), F.col("first").alias("b")).filter("a != b")
+    by_key = Window.partitionBy("key").orderBy("doc").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = rows.join(crowded, "key", "left_anti").select("doc", F.collect_list("doc").over(by_key).alias("earlier"))
+    pairs = ranked.select("doc", F.explode("earlier").alias("d")).groupBy(
+        F.col("doc.id").alias("a"), F.col("d.id").alias("b"), F.least("doc.shared", "d.shared").alias("least")).count()
+    return pairs.filter("count >= least").select("a", "b").unionByName(stars)
 
 
 def block_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> np.ndarray:

@@ -65,12 +65,6 @@ def cursor_read(spark: SparkSession, root: str) -> DataFrame:
     return PL.cursor_read(Warehouse(spark, root).sync_cursor)
 
 
-def incremental_sync_load(spark: SparkSession, root: str) -> DataFrame:
-    """Records selected by each cursor and the cursor they lead to."""
-    w = Warehouse(spark, root)
-    return PL.incremental_selection({t: w.raw(t) for t in RAW_TABLES}, w.sync_run, w.sync_cursor)
-
-
 def cursor_advance(spark: SparkSession, root: str) -> DataFrame:
     """The cursor table after loading: each cursor at the newest record loaded."""
     w = Warehouse(spark, root)

@@ -7,8 +7,13 @@ a job that dies before publishing leaves nothing visible; readers always
 see whole versions.  Version folders are never rewritten in place, so a
 reader is never reading what a writer is replacing.
 
-Per-run tables (ledger, trial balance, invoices) append one partition per
-run and skip runs already present, so replaying a load writes nothing twice.
+A load keeps a list of the tables that it has written so far, so that a
+stopped load goes on behind its last finished table.
+
+Per-run tables (ledger, trial balance, invoices, audit logs) hold one
+partition per run.  A run counts as written once the table's run log names
+it, and runs in the log are skipped, so a replayed load writes nothing twice
+and an interrupted append is done again as a whole.
 """
 
 from __future__ import annotations
@@ -20,7 +25,9 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+
+from ledgerflow.session import cut_lineage
 
 MANIFEST_SCHEMA = StructType([
     StructField("table_name", StringType()),
@@ -30,6 +37,12 @@ MANIFEST_SCHEMA = StructType([
     StructField("published_at", TimestampType()),
 ])
 
+RUN_LOG_SCHEMA = StructType([
+    StructField("run_id", StringType()),
+    StructField("rows_written", LongType()),
+    StructField("path", StringType()),
+])
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table exists at ``path`` (local, HDFS or object store alike)."""
@@ -73,65 +86,108 @@ def read_table(spark: SparkSession, target: str, table: str) -> DataFrame | None
     return None if path is None else spark.read.parquet(path)
 
 
-def write_version(df: DataFrame, target: str, table: str, partition_by: list[str] | None = None) -> str:
-    """Write a new, unpublished version folder of ``table`` and return its path.
+def latest_publish(spark: SparkSession, target: str) -> str | None:
+    """The id of the latest publication, or None before the first."""
+    m = read_manifest(spark, target)
+    return None if m is None else m.agg(F.max_by("publish_id", "published_at")).first()[0]
+
+
+def _write(df: DataFrame, path: str, partition_by: list[str] | None) -> None:
+    """Write ``df`` to the new folder ``path``.
 
-    Partitioned tables are sorted on the partition columns inside each task
-    (no extra shuffle), so every task writes its files one partition at a
-    time and a hot tenant stays spread over all the tasks that hold it.
+    Rows of partitioned tables are first brought together by partition, so the
+    number of files follows the size of the data: small partitions share a
+    task and hot ones are split over several.
     """
-    path = os.path.join(target, table, f"v-{uuid.uuid4().hex}")
-    if partition_by:
-        df = df.sortWithinPartitions(*partition_by)
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *[F.col(c) for c in partition_by]).write.partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.parquet(path)
+
+
+def write_version(df: DataFrame, target: str, table: str, partition_by: list[str] | None = None) -> str:
+    """Write a new, unpublished version folder of ``table`` and return its path."""
+    path = os.path.join(target, table, f"v-{uuid.uuid4().hex}")
+    _write(df, path, partition_by)
     return path
 
 
+class Paused(Exception):
+    """A load has written as many tables as it was allowed to; the next call goes on from there."""
+
+
+class LoadProgress:
+    """The tables that one load has written and not yet published.
+
+    ``load_id`` names the load's input, parameters and the publication that it
+    builds on.  Started again with the same id, a load finds its finished
+    tables in ``versions`` and writes only the others.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, load_id: str, max_writes: int | None = None):
+        self.spark, self.target, self.load_id, self.left = spark, target, load_id, max_writes
+        self.path = os.path.join(target, "_progress")
+        self.versions: dict[str, str] = {}
+        if _exists(spark, self.path):
+            done = spark.read.schema(MANIFEST_SCHEMA).parquet(self.path).filter(F.col("publish_id") == load_id)
+            self.versions = {r["table_name"]: r["version_path"] for r in done.collect()}
+
+    def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
+        """Write ``df`` as the new version of ``table`` unless this load has done so before."""
+        if table in self.versions:
+            return
+        if self.left == 0:
+            raise Paused(table)
+        path = write_version(df, self.target, table, partition_by)
+        _append_versions(self.spark, self.path, {table: path}, self.load_id)
+        self.versions[table] = path
+        self.left = None if self.left is None else self.left - 1
+
+
+def _append_versions(spark: SparkSession, path: str, versions: dict[str, str], publish_id: str,
+                     fingerprint: str | None = None, when: dt.datetime | None = None) -> None:
+    when = when or dt.datetime.now(dt.timezone.utc)
+    rows = [(t, p, publish_id, fingerprint, when) for t, p in versions.items()]
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
 def publish(spark: SparkSession, target: str, versions: dict[str, str], fingerprint: str | None = None,
             when: dt.datetime | None = None) -> str:
     """Make written versions visible together by appending their rows to the manifest in one file."""
     publish_id = uuid.uuid4().hex
-    when = when or dt.datetime.now(dt.timezone.utc)
-    rows = [(t, p, publish_id, fingerprint, when) for t, p in versions.items()]
-    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(manifest_path(target))
+    _append_versions(spark, manifest_path(target), versions, publish_id, fingerprint, when)
     return publish_id
 
 
+def _run_log(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """(run_id, rows_written, path) of every run that a per-run table holds."""
+    path = os.path.join(target, f"{table}_log")
+    return spark.read.schema(RUN_LOG_SCHEMA).parquet(path) if _exists(spark, path) else spark.createDataFrame(
+        [], RUN_LOG_SCHEMA)
+
+
 def append_runs(df: DataFrame, target: str, table: str) -> DataFrame:
     """Append each run's rows once: runs already in the target are skipped.
 
-    Returns (run_id, rows_written) for every run of ``df``, 0 for skipped
-    runs.  The per-run report (one row per run) is taken before the write so
-    it describes this call; new runs land as ``run_id`` partitions.
+    Returns (run_id, rows_written) for every run in the target, 0 for those
+    written before.
     """
     spark = df.sparkSession
-    path = os.path.join(target, table)
-    incoming = df.groupBy("run_id").agg(F.count("*").alias("_rows"))
-    if _exists(spark, path):
-        present = spark.read.parquet(path).select("run_id").distinct().withColumn("_present", F.lit(True))
-        fresh = df.join(present.select("run_id"), "run_id", "left_anti")
-        report = incoming.join(present, "run_id", "left")
-    else:
-        fresh = df
-        report = incoming.withColumn("_present", F.lit(False))
-    rows = report.select(
-        "run_id",
-        F.when(F.coalesce(F.col("_present"), F.lit(False)), F.lit(0)).otherwise(F.col("_rows"))
-        .cast("bigint").alias("rows_written"),
-    ).collect()
-    if any(r["rows_written"] for r in rows):
-        fresh.write.mode("append").partitionBy("run_id").parquet(path)
-    return spark.createDataFrame([(r["run_id"], r["rows_written"]) for r in rows],
-                                 "run_id string, rows_written bigint")
-
-
-def read_runs(spark: SparkSession, target: str, table: str) -> DataFrame | None:
-    """The per-run table written by ``append_runs``, or None when nothing was written yet."""
-    path = os.path.join(target, table)
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    present = cut_lineage(_run_log(spark, target, table).select("run_id"))
+    path = os.path.join(target, table, f"v-{uuid.uuid4().hex}")
+    _write(df.join(present, "run_id", "left_anti"), path, ["run_id"])
+    written = cut_lineage(spark.read.schema(df.schema).parquet(path).groupBy("run_id").agg(
+        F.count("*").alias("rows_written")))
+    if not written.isEmpty():
+        written.withColumn("path", F.lit(path)).coalesce(1).write.mode("append").parquet(
+            os.path.join(target, f"{table}_log"))
+    return written.unionByName(present.withColumn("rows_written", F.lit(0).cast("bigint")))
+
+
+def read_runs(spark: SparkSession, target: str, table: str, schema: StructType) -> DataFrame:
+    """The per-run table written by ``append_runs`` (one path per append reaches the driver)."""
+    paths = [r["path"] for r in _run_log(spark, target, table).select("path").distinct().collect()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def write_text_file(lines: DataFrame, path: str, order: str = "line_number", column: str = "line") -> str:

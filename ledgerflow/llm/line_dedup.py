@@ -3,6 +3,7 @@
 The spread of a line is the number of distinct sites it appears on.  It is
 estimated with one HyperLogLog sketch per line hash; sketches merge in the
 aggregation.  Lines whose estimate lies near the threshold are counted exactly.
+Long lines hardly agree by chance, so few sites are enough for them.
 """
 
 from __future__ import annotations
@@ -18,10 +19,16 @@ SPACE = "\t\n\x0b\f\r"
 #: log2 of a sketch's registers, and three standard errors of its estimate.
 SKETCH_BITS = 12
 SKETCH_ERROR = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
+#: UTF-8 bytes from which a line is long.
+LONG_LINE = 100
 
 
-def _lines(docs: DataFrame, doc_id: str, text: str, site: str, min_words: int) -> DataFrame:
-    """(id, site, place, line) for every line of enough words; ``line`` hashes its trimmed lower-case text."""
+def _lines(docs: DataFrame, doc_id: str, text: str, site: str, min_sites: int, min_sites_long: int,
+           min_words: int) -> DataFrame:
+    """(id, site, place, line, enough) for every line of enough words.
+
+    ``line`` hashes the trimmed lower-case text; ``enough`` is the number of sites that make it widespread.
+    """
     # A sketch ignores empty strings, so every name gets a first character.
     named = F.concat(F.lit("="), F.coalesce(F.col(site), F.lit("")))
     # Replacing in the whole text costs one search per character of white space; translate looks up every letter.
@@ -30,38 +37,43 @@ def _lines(docs: DataFrame, doc_id: str, text: str, site: str, min_words: int) -
                         F.posexplode(F.split(plain, "\n")).alias("place", "line"))
     line = F.trim("line")
     spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    return lines.filter(spaces >= min_words - 1).select("id", "site", "place", F.xxhash64(line).alias("line"))
+    enough = F.when(F.octet_length(line) >= LONG_LINE, min_sites_long).otherwise(min_sites)
+    return lines.filter(spaces >= min_words - 1).select(
+        "id", "site", "place", F.xxhash64(line).alias("line"), enough.alias("enough"))
 
 
-def widespread_lines(lines: DataFrame, min_sites: int = 10) -> DataFrame:
-    """(line, id, place): hash and first place of every line found on at least ``min_sites`` distinct sites.
+def widespread_lines(lines: DataFrame) -> DataFrame:
+    """(line, id, place): hash and first place of every line found on ``enough`` distinct sites.
 
-    ``lines`` has columns line, site, id and place.
+    ``lines`` has columns line, site, id, place and enough, which is equal for equal lines.
     """
     spread = saved(
         lines.groupBy("line").agg(
             F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"),
-            F.min(F.struct("id", "place")).alias("first"))
-        .filter(F.col("sites") >= min_sites * (1 - SKETCH_ERROR) - 0.5), "line-spread")
-    near = F.col("sites") <= min_sites * (1 + SKETCH_ERROR) + 0.5
+            F.min(F.struct("id", "place")).alias("first"), F.min("enough").alias("enough"))
+        .filter(F.col("sites") >= F.col("enough") * (1 - SKETCH_ERROR) - 0.5), "line-spread")
+    near = F.col("sites") <= F.col("enough") * (1 + SKETCH_ERROR) + 0.5
     exact = (lines.join(spread.filter(near).select("line"), "line", "left_semi")
-             .groupBy("line").agg(F.count_distinct("site").alias("exact")).filter(F.col("exact") >= min_sites))
+             .groupBy("line").agg(F.count_distinct("site").alias("exact"), F.min("enough").alias("enough"))
+             .filter("exact >= enough"))
     sure = spread.filter(~near).unionByName(spread.join(exact, "line", "left_semi"))
     return sure.select("line", "first.id", "first.place")
 
 
 def remove_widespread_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source",
-                            min_sites: int = 10, min_words: int = 4, removed: str = "lines_removed") -> DataFrame:
+                            min_sites: int = 10, min_sites_long: int = 3, min_words: int = 4,
+                            removed: str = "lines_removed") -> DataFrame:
     """``docs`` without the lines that at least ``min_sites`` sites share, and the number removed from each.
 
-    The first occurrence of a line (smallest id, then place) stays, so no text
-    vanishes from the corpus.  Lines are compared trimmed and in lower case;
+    For lines of at least ``LONG_LINE`` bytes ``min_sites_long`` sites are
+    enough.  The first occurrence of a line (smallest id, then place) stays, so
+    no text vanishes from the corpus.  Lines are compared trimmed and in lower case;
     lines under ``min_words`` words always stay, as short lines agree by chance.
     Rows without a site count as one site.  A null text stays null; a text of
     which every line goes is empty.  Ids must be distinct.
     """
-    lines = saved(_lines(docs, doc_id, text, site, min_words), "lines")
-    wide = saved(widespread_lines(lines, min_sites), "widespread-lines")
+    lines = saved(_lines(docs, doc_id, text, site, min_sites, min_sites_long, min_words), "lines")
+    wide = saved(widespread_lines(lines), "widespread-lines")
     # A line that very many documents share is a hot key on one side only, which adaptive skew joins split.
     places = (lines.join(wide.select("line", F.col("id").alias("first_id"), F.col("place").alias("first_place")), "line")
               .filter("id != first_id or place != first_place")

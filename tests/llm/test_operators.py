@@ -114,6 +114,14 @@ def test_lines_shared_by_sites_stay_once(spark):
     assert all(rows[i]["text"] == f"own line number {i} here\nshort" and rows[i]["lines_removed"] == 1 for i in range(1, 6))
 
 
+def test_long_lines_need_few_sites(spark):
+    passage, other = "a passage of many words that three sites share " * 3, "another long passage of only two sites " * 3
+    texts = [f"{passage}\nPlease read on below"] * 3 + [other] * 2
+    docs = frame(spark, texts, source=["s0", "s1", "s2"])
+    rows = {r["doc_id"]: r["text"] for r in line_dedup.remove_widespread_lines(docs).collect()}
+    assert rows == {0: texts[0], 1: "Please read on below", 2: "Please read on below", 3: other, 4: other}
+
+
 def test_examples_read_back(spark):
     texts = ["</s>[INST] ok [/INST]", "\\ \\< <|end|>\n<\\|end|>", None, "<|turn|>user<|text|>"]
     turns = spark.createDataFrame(

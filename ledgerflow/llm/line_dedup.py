@@ -3,7 +3,8 @@
 The spread of a line is the number of distinct sites it appears on.  It is
 estimated with one HyperLogLog sketch per line hash; sketches merge in the
 aggregation.  Lines whose estimate lies near the threshold are counted exactly.
-Long lines hardly agree by chance, so few sites are enough for them.
+Long lines hardly agree by chance, so few sites are enough for them; very
+short lines often do and need more.
 """
 
 from __future__ import annotations
@@ -19,13 +20,13 @@ SPACE = "\t\n\x0b\f\r"
 #: log2 of a sketch's registers, and three standard errors of its estimate.
 SKETCH_BITS = 12
 SKETCH_ERROR = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
-#: UTF-8 bytes from which a line is long.
+#: UTF-8 bytes from which a line is long, and below which it is very short.
 LONG_LINE = 100
+SHORT_LINE = 12
 
 
-def _lines(docs: DataFrame, doc_id: str, text: str, site: str, min_sites: int, min_sites_long: int,
-           min_words: int) -> DataFrame:
-    """(id, site, place, line, enough) for every line of enough words.
+def _lines(docs: DataFrame, doc_id: str, text: str, site: str, min_sites: int, min_sites_long: int) -> DataFrame:
+    """(id, site, place, line, enough) for every line that is not blank.
 
     ``line`` hashes the trimmed lower-case text; ``enough`` is the number of sites that make it widespread.
     """
@@ -36,9 +37,9 @@ def _lines(docs: DataFrame, doc_id: str, text: str, site: str, min_sites: int, m
     lines = docs.select(F.col(doc_id).alias("id"), named.alias("site"),
                         F.posexplode(F.split(plain, "\n")).alias("place", "line"))
     line = F.trim("line")
-    spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    enough = F.when(F.octet_length(line) >= LONG_LINE, min_sites_long).otherwise(min_sites)
-    return lines.filter(spaces >= min_words - 1).select(
+    size = F.octet_length(line)
+    enough = F.when(size >= LONG_LINE, min_sites_long).when(size < SHORT_LINE, 2 * min_sites).otherwise(min_sites)
+    return lines.filter(size > 0).select(
         "id", "site", "place", F.xxhash64(line).alias("line"), enough.alias("enough"))
 
 
@@ -61,18 +62,17 @@ def widespread_lines(lines: DataFrame) -> DataFrame:
 
 
 def remove_widespread_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source",
-                            min_sites: int = 10, min_sites_long: int = 3, min_words: int = 4,
-                            removed: str = "lines_removed") -> DataFrame:
+                            min_sites: int = 10, min_sites_long: int = 3, removed: str = "lines_removed") -> DataFrame:
     """``docs`` without the lines that at least ``min_sites`` sites share, and the number removed from each.
 
     For lines of at least ``LONG_LINE`` bytes ``min_sites_long`` sites are
-    enough.  The first occurrence of a line (smallest id, then place) stays, so
-    no text vanishes from the corpus.  Lines are compared trimmed and in lower case;
-    lines under ``min_words`` words always stay, as short lines agree by chance.
-    Rows without a site count as one site.  A null text stays null; a text of
-    which every line goes is empty.  Ids must be distinct.
+    enough, and lines under ``SHORT_LINE`` bytes need twice ``min_sites``.
+    Blank lines stay.  The first occurrence of a line (smallest id, then place)
+    stays, so no text vanishes from the corpus.  Lines are compared trimmed and
+    in lower case.  Rows without a site count as one site.  A null text stays
+    null; a text of which every line goes is empty.  Ids must be distinct.
     """
-    lines = saved(_lines(docs, doc_id, text, site, min_sites, min_sites_long, min_words), "lines")
+    lines = saved(_lines(docs, doc_id, text, site, min_sites, min_sites_long), "lines")
     wide = saved(widespread_lines(lines), "widespread-lines")
     # A line that very many documents share is a hot key on one side only, which adaptive skew joins split.
     places = (lines.join(wide.select("line", F.col("id").alias("first_id"), F.col("place").alias("first_place")), "line")

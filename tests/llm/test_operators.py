@@ -122,6 +122,16 @@ def test_long_lines_need_few_sites(spark):
     assert rows == {0: texts[0], 1: "Please read on below", 2: "Please read on below", 3: other, 4: other}
 
 
+def test_lines_of_few_words_are_counted(spark):
+    texts = [f"own{i}\nAll rights reserved.\n\n版权所有，请勿转载\nHome" for i in range(12)]
+    docs = frame(spark, texts, source=[f"s{i}" for i in range(12)])
+    rows = {r["doc_id"]: r for r in line_dedup.remove_widespread_lines(docs).collect()}
+    assert rows[0]["text"] == texts[0]
+    assert all((rows[i]["text"], rows[i]["lines_removed"]) == (f"own{i}\n\nHome", 2) for i in range(1, 12))
+    widest = {r["text"] for r in line_dedup.remove_widespread_lines(docs, min_sites=6).collect()}
+    assert widest == {texts[0], *(f"own{i}\n" for i in range(1, 12))}
+
+
 def test_examples_read_back(spark):
     texts = ["</s>[INST] ok [/INST]", "\\ \\< <|end|>\n<\\|end|>", None, "<|turn|>user<|text|>"]
     turns = spark.createDataFrame(

@@ -171,6 +171,20 @@ def test_main_text_leaves_everything_else_out():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "<nav>a</nav>")] == [""] * 4
 
 
+def test_article_is_kept_whole():
+    long = "A long paragraph of the article. " * 20
+    advert = '<div class="ad"><p>Buy<p>this<ul><li>now</ul></div>'
+    article = f"<article><h1>Title</h1>{advert}<p>{long}</p>{advert}" + "<p><a href=x>Link</a>" * 4 + "<p>End"
+    text = ["Title", long.strip(), "End"]
+    aside = "<aside class=sidebar><p>Other news of the day</aside>"
+    for page in (f"{article}</article>", f'<div class="has-sidebar">{article}</article>{aside}</div>',
+                 f'<form id=page><div class="content-sidebar-wrap">{article}</article>{aside}</div></form><p>',
+                 f'<main><div class="sidebar-right">{article}</article></div></main>{aside}'):
+        assert [line for line in html_text.main_text(page).split("\n") if line != "Link"] == text
+    assert html_text.main_text(f"<div class=has-sidebar><p>{long}</p>{aside}</div>") == long.strip()
+    assert html_text.main_text(f"<div><p>{long}</div><aside><article><p>Teaser</article></aside>") == long.strip()
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     texts = [("word " * (i % 40 + 1)) + str(i % 150) for i in range(600)] + ODD
     rows = sharding.assign_shards(frame(spark, texts), 6).collect()

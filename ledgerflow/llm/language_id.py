@@ -173,17 +173,20 @@ def words_of(text: str | None) -> list[str]:
 
 
 def fit(labelled: DataFrame, pieces: list[str], text: str = "text", label: str = "lang",
-        most_texts: int = 20_000, rounds: int = 2) -> LanguageModel:
+        most_texts: int = 20_000, least_texts: int = 200, rounds: int = 2) -> LanguageModel:
     """Learn the piece probabilities of every language in ``label``.
 
-    At most about ``most_texts`` labelled texts, drawn evenly, are used; rows
+    About ``most_texts`` labelled texts, drawn evenly, are used, and more of
+    rare languages: about ``least_texts`` of each, or all that it has.  Rows
     without a text or label are left out.  What reaches the driver is bounded
     by pieces times languages.
     """
     spark = labelled.sparkSession
     rows = labelled.select(F.col(text).alias("text"), F.col(label).alias("lang")).dropna()
-    share = min(1.0, most_texts / max(1, labelled.filter(F.col(label).isNotNull()).count()))
-    sample = rows if share == 1.0 else rows.sample(share, seed=7)
+    texts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    total = sum(texts.values())
+    shares = {lang: min(1.0, max(most_texts / total, least_texts / count)) for lang, count in texts.items()}
+    sample = rows if total <= most_texts else rows.sampleBy("lang", shares, seed=7)
 
     def split(batches):
         for batch in batches:

@@ -218,6 +218,14 @@ def test_held_out_languages_and_quality(spark, data_dir):
     assert all(0 <= r["score"] <= 1 for r in quality.score_quality(frame(spark, ODD), scorer).collect())
 
 
+def test_rare_languages_are_learned(spark):
+    docs = frame(spark, ["abab ab"] * 3000 + ["cdcd cd"] * 3).selectExpr("text", "if(text like 'a%', 'often', 'rare') as lang")
+    model = language_id.fit(docs, ["a", "b", "c", "d", "ab", "cd"], most_texts=30)
+    assert model.languages == ["often", "rare"]
+    found = language_id.identify(frame(spark, ["ab", "cd"]), model).collect()
+    assert {r["text"]: r["lang_pred"] for r in found} == {"ab": "often", "cd": "rare"}
+
+
 def test_word_probability_sums_all_segmentations():
     pieces = ["a", "b", "ab", "ba", "aba", "\u2581", "\u2581a", "c" * language_id.LONGEST_PIECE]
     chance = np.random.default_rng(3).random((len(pieces) + 2, 2))

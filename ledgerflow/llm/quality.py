@@ -76,6 +76,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "quality", most_te
         dimensions: int = 48, neighbours: int = 15) -> QualityModel:
     """Learn from at most ``most_texts`` labelled texts, drawn evenly by a hash; null labels are left out.
 
+    Copies of a text with one label count once, so that none fills the sample.
     Term counts are made on the executors; what reaches the driver is bounded
     by ``most_texts`` times the number of terms.
     """
@@ -90,7 +91,11 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "quality", most_te
                     [pa.array([c.astype(np.float32).tobytes() for c in counts], pa.binary()),
                      batch.column("label")[first:last]], ["counts", "label"])
 
-    drawn = rows.orderBy(F.xxhash64("text"), "label").limit(most_texts)
+    # Only hashes are compared over all rows; whole texts move once the last hash to draw is known.
+    place = F.xxhash64("text")
+    places = rows.select(place.alias("place"), "label").distinct().orderBy("place", "label").limit(most_texts)
+    last = places.agg(F.max("place")).first()[0]
+    drawn = rows.filter(place <= F.lit(last)).dropDuplicates(["text", "label"]).orderBy(place, "label").limit(most_texts)
     found = drawn.mapInArrow(count, "counts binary, label double").collect()
     counts = np.frombuffer(b"".join(r["counts"] for r in found), np.float32).reshape(-1, TERMS)
     labels = np.array([r["label"] for r in found])

@@ -226,6 +226,13 @@ def test_rare_languages_are_learned(spark):
     assert {r["text"]: r["lang_pred"] for r in found} == {"ab": "often", "cd": "rare"}
 
 
+def test_copies_count_once_for_quality(spark):
+    texts = [f"Copied text {'#' * i} here" for i in range(10)] * 100 + [f"single {'-+' * i} 12" for i in range(10)]
+    model = quality.fit(frame(spark, texts).selectExpr("text", "int(text like 'Copied%') as quality"), most_texts=20)
+    assert sorted(model.labels) == [0] * 10 + [1] * 10
+    assert quality.fit(frame(spark, ["a"]).selectExpr("text", "int(null) as quality")).labels.size == 0
+
+
 def test_word_probability_sums_all_segmentations():
     pieces = ["a", "b", "ab", "ba", "aba", "\u2581", "\u2581a", "c" * language_id.LONGEST_PIECE]
     chance = np.random.default_rng(3).random((len(pieces) + 2, 2))

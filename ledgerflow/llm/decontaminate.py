@@ -12,7 +12,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrow import add_columns
@@ -20,7 +21,7 @@ from ledgerflow.llm.words import ALNUM, LOWER
 
 #: Words of test items in one automaton; more items are matched in several passes.
 WORDS_AT_ONCE = 1_000_000
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _SPACED = bytes(int(LOWER[b]) if ALNUM[LOWER[b]] else 32 for b in range(256))
 
 
@@ -150,14 +151,16 @@ def _blocks(items: DataFrame, item_id: str, text: str, most_words: int) -> Itera
 
 
 def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
-                  item_text: str = "text", window: int = 10, words_at_once: int = WORDS_AT_ONCE) -> DataFrame:
-    """Add ``n_words``, the covered word ranges ``spans`` and the ids ``items`` found in every whole text.
+                  item_text: str = "text", window: int = 10, words_at_once: int = WORDS_AT_ONCE,
+                  passages: str = "passages") -> DataFrame:
+    """Add a struct of ``n_words``, the covered word ranges ``spans`` and the ids ``items`` found in every whole text.
 
     A passage is ``window`` consecutive words of an item, or a whole item that
     is shorter.  Null or wordless texts have no words and no spans; wordless
     items never match; an item without an id covers words but is not listed.
     Each automaton holds at most ``words_at_once`` words (or one longer item);
-    further items are matched in further passes over the documents.
+    further items are matched in further passes over the documents.  A column
+    that is named like ``passages`` is replaced.
     """
     context = docs.sparkSession.sparkContext
     found = docs
@@ -168,23 +171,23 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", item_id
             automaton = shared.value
 
             def compute(batch: pa.RecordBatch) -> list:
-                counts, ranges, ids = [], [], []
-                earlier = [batch.column(c).to_pylist() for c in ("spans", "items")] if number else None
+                out = []
+                earlier = batch.column(passages).to_pylist() if number else None
                 column = batch.column(text)
                 for i in range(len(column)):
                     words = words_of(column[i].as_py())
                     spans, items = automaton.match(words)
                     if earlier:
-                        spans = join_spans(spans + [(s["start"], s["end"]) for s in earlier[0][i]])
-                        items |= {*earlier[1][i]}
-                    counts.append(len(words))
-                    ranges.append([{"start": a, "end": b} for a, b in spans])
-                    ids.append(sorted(items))
-                return [counts, ranges, ids]
+                        spans = join_spans(spans + [(s["start"], s["end"]) for s in earlier[i]["spans"]])
+                        items |= {*earlier[i]["items"]}
+                    out.append({"n_words": len(words), "spans": [{"start": a, "end": b} for a, b in spans],
+                                "items": sorted(items)})
+                return [out]
 
             return compute
 
-        found = add_columns(found, "n_words long, spans array<struct<start:int,end:int>>, items array<string>", start)
+        found = add_columns(found, f"`{passages}` struct<n_words:long,spans:array<struct<start:int,end:int>>,items:array<string>>",
+                            start)
     return found
 
 
@@ -198,23 +201,24 @@ def join_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return joined
 
 
-def covered_words():
-    """Number of words in the ``spans`` column."""
-    return F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+def covered_words(passages: str = "passages") -> Column:
+    """Number of words in the spans of a ``passages`` column."""
+    return F.aggregate(F.col(passages)["spans"], F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
 
 
-def remove_passages(found: DataFrame, text: str = "text", most_covered: float = 0.5) -> DataFrame:
+def remove_passages(found: DataFrame, text: str = "text", most_covered: float = 0.5,
+                    passages: str = "passages") -> DataFrame:
     """Cut the found passages out of the texts and drop documents that mostly consist of them.
 
     A document goes when more than the share ``most_covered`` of its words is
     covered.  Texts without a passage stay as they are, null texts included.
     """
-    kept = found.filter(covered_words() <= F.col("n_words") * most_covered)
+    kept = found.filter(covered_words(passages) <= F.col(passages)["n_words"] * most_covered)
 
     def start():
         def compute(batch: pa.RecordBatch) -> list:
             texts = batch.column(text).to_pylist()
-            for i, spans in enumerate(batch.column("spans").to_pylist()):
+            for i, spans in enumerate(pc.struct_field(batch.column(passages), "spans").to_pylist()):
                 if spans:
                     places = [m.span() for m in _WORD.finditer(texts[i])]
                     for span in reversed(spans):
@@ -223,5 +227,5 @@ def remove_passages(found: DataFrame, text: str = "text", most_covered: float =
 
         return compute
 
-    columns = [c for c in found.columns if c not in ("n_words", "spans", "items")]
+    columns = [f"`{c}`" for c in found.columns if c != passages]
     return add_columns(kept, f"`{text}` string", start).select(*columns)

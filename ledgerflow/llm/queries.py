@@ -100,8 +100,8 @@ def benchmark_overlap(spark: SparkSession, data_root: str) -> DataFrame:
                                         table(spark, data_root, "benchmark"))
     hit = decontaminate.covered_words()
     return found.select(
-        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
-        _sha256(F.array_join("items", ",")).alias("items_sha256"), (hit > 0).alias("contaminated"))
+        "doc_id", "passages.n_words", hit.alias("n_hit"), F.size("passages.items").cast("long").alias("n_items"),
+        _sha256(F.array_join("passages.items", ",")).alias("items_sha256"), (hit > 0).alias("contaminated"))
 
 
 def document_shards(spark: SparkSession, data_root: str) -> DataFrame:

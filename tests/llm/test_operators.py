@@ -86,7 +86,7 @@ def test_passages_equal_window_search(spark, words_at_once):
             windows[tuple(w[k:k + 10])].add(str(i))
     found = decontaminate.find_passages(
         frame(spark, texts), frame(spark, items).withColumnRenamed("doc_id", "item_id"), words_at_once=words_at_once)
-    for r in found.withColumn("hit", decontaminate.covered_words()).collect():
+    for r in found.select("text", "passages.*", decontaminate.covered_words().alias("hit")).collect():
         w = (r["text"] or "").lower().split()
         hit, ids = set(), set()
         for size in {len(k) for k in windows}:
@@ -105,6 +105,32 @@ def test_passages_are_cut_and_mostly_covered_documents_dropped(spark):
     assert kept == {0: "Before, ! " + "own words " * 20, 2: None, 3: "clean"}
 
 
+def test_cut_passages_equal_window_search_in_any_case(spark):
+    rnd = random.Random(8)
+    items = [" ".join(rnd.choice(["alpha", "Beta", "GAMMA", "δelta", "e5"]) for _ in range(n)) for n in (12, 15, 3)]
+    texts = []
+    for i in range(60):
+        words = [rnd.choice(["The", "USA", "team", "of", "IBM", "wrote", "Élan", "x"]) for _ in range(40)]
+        at = rnd.randrange(30)
+        words[at:at] = rnd.choice(items).swapcase().replace("Δ", "δ").split() if i % 4 else []
+        texts.append(rnd.choice([" ", ", ", "--"]).join(words) + "!" * (i % 3))
+    lower = {c: c + 32 for c in range(65, 91)}
+    windows = {tuple(w[i:i + 10]) for w in (item.translate(lower).split() for item in items) for i in range(max(1, len(w) - 9))}
+    expected = {}
+    for i, text in enumerate(texts):
+        places = [m.span() for m in re.finditer(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text)]
+        words = [text[a:b].translate(lower) for a, b in places]
+        hit = {k for w in windows for s in range(len(words)) if tuple(words[s:s + len(w)]) == w for k in range(s, s + len(w))}
+        gone = {c for k in hit for c in range(*places[k])}
+        gone |= {c for k in hit if k + 1 in hit for c in range(places[k][1], places[k + 1][0])}
+        expected[i] = "".join(c for n, c in enumerate(text) if n not in gone)
+    docs = frame(spark, texts, items=["own"], spans=["own"])
+    found = decontaminate.find_passages(docs, frame(spark, items).withColumnRenamed("doc_id", "item_id"))
+    rows = decontaminate.remove_passages(found, most_covered=1).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == expected
+    assert all(r["items"] == r["spans"] == "own" for r in rows)
+
+
 def test_lines_shared_by_sites_stay_once(spark):
     notice = "All rights are reserved here"
     texts = [f"own line number {i} here\n{notice}\nshort" for i in range(6)] + [None, ""]

@@ -36,8 +36,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_root: str) ->
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
     """Cut benchmark passages out of the texts; documents that mostly consist of them go."""
-    found = decontaminate.find_passages(docs, table(spark, data_root, "benchmark"))
-    return decontaminate.remove_passages(found).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    found = decontaminate.find_passages(docs, table(spark, data_root, "benchmark"), passages="_passages")
+    return decontaminate.remove_passages(found, passages="_passages").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
@@ -31,3 +32,9 @@ def add_columns(df: DataFrame, columns: str, start: Callable[[], Callable[[pa.Re
             yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + made, names + new.names)
 
     return df.mapInArrow(run, StructType(kept + new.fields))
+
+
+def list_array(parts: list[np.ndarray]) -> pa.ListArray:
+    """One list per given array of numbers."""
+    ends = np.cumsum([0, *map(len, parts)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts or [np.zeros(0, np.int32)])))

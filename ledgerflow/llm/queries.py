@@ -8,15 +8,22 @@ to the folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import (bpe, chat_format, decontaminate, html_text, language_id, line_dedup, ngram_join, outliers,
-                            quality, sharding)
+from ledgerflow.llm import (alignment, bpe, byte_bpe, chat_format, decontaminate, html_text, language_id,
+                            lexical_search, line_dedup, ngram_join, outliers, quality, sharding)
+from ledgerflow.llm.arrow import add_columns
+from ledgerflow.llm.tables import saved
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 SHARDS = 24
 
 
@@ -119,3 +126,36 @@ def document_tokens(spark: SparkSession, data_root: str, tokenizers: str | None
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         _sha256(F.concat_ws(" ", F.col("token_ids").cast("array<string>"))).alias("ids_sha256"),
         _sha256(F.col("decoded")).alias("decoded_sha256"))
+
+
+def _id_digests() -> Callable[[pa.RecordBatch], list]:
+    """SHA-256 of each id array as little-endian unsigned 32-bit integers."""
+    return lambda batch: [[sha256(row.values.to_numpy().astype("<u4").tobytes()).hexdigest()
+                           for row in batch.column("token_ids")]]
+
+
+def best_documents(spark: SparkSession, data_root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search(table(spark, data_root, "documents"), table(spark, data_root, "benchmark"), k=50)
+
+
+def document_byte_tokens(spark: SparkSession, data_root: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the text that they decode to."""
+    path = vocabulary(BYTE_RANKS, tokenizers)
+    encoded = byte_bpe.encode(table(spark, data_root, "documents").select("doc_id", "text"), path).drop("text")
+    decoded = byte_bpe.decode(encoded, path).select("doc_id", "token_ids", _sha256(F.col("decoded")).alias("decoded_sha256"))
+    return add_columns(decoded, "ids_sha256 string", _id_digests).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "ids_sha256", "decoded_sha256")
+
+
+def token_alignment(spark: SparkSession, data_root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies align in every document, and how usual its pairs of tokens are."""
+    aligned = alignment.align(table(spark, data_root, "documents").select("doc_id", "text"),
+                              vocabulary(BYTE_VOCABULARY, tokenizers), vocabulary(PIECE_VOCABULARY, tokenizers))
+    aligned = saved(aligned.select(
+        "doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), "links",
+        F.when(F.col("n_left") > 0, _sha256(F.col("groups"))).otherwise("").alias("groups_sha256")), "aligned-tokens")
+    counts = saved(alignment.link_counts(aligned), "token-links")
+    n_links = F.size("links").cast("long")  # every group ends in the one pair of tokens that end together
+    return alignment.weigh_links(aligned, counts).select(
+        "doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "n_best", "count_sum", "groups_sha256")

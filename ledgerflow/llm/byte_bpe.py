@@ -13,8 +13,8 @@ from __future__ import annotations
 import base64
 import codecs
 import json
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,9 @@ from ledgerflow.llm.bpe import byte_characters
 
 #: The published pattern that splits a text into words, each of which is encoded by itself.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words, moves and token pairs that a task remembers before it starts anew.
-REMEMBERED = 1 << 19
+#: Words, and moves and token pairs, that a worker remembers before it starts anew.
+WORDS_KEPT = 1 << 18
+MOVES_KEPT = 1 << 19
 #: Rank of neighbours that do not merge.
 NEVER = float("inf")
 
@@ -74,7 +75,7 @@ class Transducer:
             self.ends[node] = number
         self.inner = {key >> 8 for key in self.children}
         self.steps: dict[int, list[tuple[float, bytes, bytes]]] = {}
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
         self._restart()
 
     def _joint_rank(self, left: bytes, right: bytes) -> float:
@@ -82,7 +83,8 @@ class Transducer:
         return NEVER if found is None else found
 
     def _restart(self) -> None:
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        #: Whether a token may follow another, by both ids.
+        self.neighbours: dict[int, bool] = {}
         self.numbers: dict[tuple, int] = {}
         self.states: list[tuple] = []
         #: Next state and final tokens by 256 * state + byte.
@@ -90,7 +92,7 @@ class Transducer:
         self.start = self._number((-1, (((), 0),)))
 
     def _number(self, state: tuple) -> int:
-        """A state is the last final token, or -1, and every (tokens since then, node of the unfinished one)."""
+        """A state is the last final token if it still matters, or -1, and every (tokens since then, node of the unfinished one)."""
         number = self.numbers.setdefault(state, len(self.states))
         if number == len(self.states):
             self.states.append(state)
@@ -120,7 +122,7 @@ class Transducer:
         """Whether ``token`` comes about, and no merge joins a part of it with a part of the token before."""
         may = self._merges(token)[-1][1] == self.bytes_of[token] and (
             before < 0 or self._stay_apart(self._merges(before), self._merges(token)))
-        self.neighbours[before, token] = may
+        self.neighbours[before << 32 | token] = may
         return may
 
     def _stay_apart(self, left: list[tuple[float, bytes, bytes]], right: list[tuple[float, bytes, bytes]]) -> bool:
@@ -149,9 +151,9 @@ class Transducer:
                 grown.append((tokens, node))
             token = self.ends.get(node)
             if token is not None:
-                pair = tokens[-1] if tokens else last, token
-                may = self.neighbours.get(pair)
-                if self._may_follow(*pair) if may is None else may:
+                before = tokens[-1] if tokens else last
+                may = self.neighbours.get(before << 32 | token)
+                if self._may_follow(before, token) if may is None else may:
                     grown.append(((*tokens, token), 0))
         final = grown[0][0]
         for tokens, _ in grown:
@@ -160,6 +162,8 @@ class Transducer:
         if final:
             last, agreed = final[-1], len(final)
             grown = [(tokens[agreed:], node) for tokens, node in grown]
+        if all(tokens for tokens, _ in grown):
+            last = -1  # no longer a neighbour of what follows
         move = self.moves[256 * state + byte] = self._number((last, tuple(grown))), final
         return move
 
@@ -167,7 +171,7 @@ class Transducer:
         whole = self.ranks.get(word) if self.merges is None else None
         if whole is not None:
             return [whole]
-        if len(self.moves) + len(self.neighbours) > REMEMBERED:
+        if len(self.moves) + len(self.neighbours) > MOVES_KEPT:
             self._restart()
         state, ids, moves = self.start, [], self.moves
         for byte in word:
@@ -179,11 +183,11 @@ class Transducer:
     def encode_text(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text; null is an empty text."""
         words = regex.findall(self.pattern, text) if text else []
-        if len(self.words) > REMEMBERED:
+        if len(self.words) > WORDS_KEPT:
             self.words.clear()
         for word in set(words).difference(self.words):
-            self.words[word] = self.encode_word(word.encode("utf-8", "replace"))
-        return np.fromiter(chain.from_iterable(map(self.words.__getitem__, words)), np.int32)
+            self.words[word] = array("i", self.encode_word(word.encode("utf-8", "replace"))).tobytes()
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
 
 
 def text_pieces(ids: Iterable[int], bytes_of: list[bytes]) -> Iterator[str]:

@@ -8,6 +8,8 @@ of the vocabularies stand for each other.
 
 from __future__ import annotations
 
+import re
+from array import array
 from itertools import accumulate
 
 import numpy as np
@@ -18,9 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrow import add_columns, list_array
-from ledgerflow.llm.byte_bpe import Transducer, read_merges
-from ledgerflow.llm.words import text_blocks
+from ledgerflow.llm.byte_bpe import Transducer, read_merges, split_at_spaces
 
+#: Tokens on the left and on the right, groups, and links as 64-bit integers.
+Aligned = tuple[int, int, str, bytes]
+#: Characters of aligned words that a worker remembers before it starts anew.
+CHARACTERS_KEPT = 1 << 22
 #: Token pairs whose counts are looked up at once; more are looked up in several passes.
 PAIRS_AT_ONCE = 4_000_000
 
@@ -32,22 +37,56 @@ def piece_bytes(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
             for i, name in enumerate(names)]
 
 
-def common_ends(left: list[int], right: list[int]) -> tuple[list[int], list[int]]:
-    """For every byte at which a token of both sides ends: how many tokens of each side end by then.
-
-    ``left`` and ``right`` are the byte lengths of the tokens.
-    """
-    left_at = dict(zip(accumulate(left), range(1, len(left) + 1)))
-    right_at = dict(zip(accumulate(right), range(1, len(right) + 1)))
-    common = sorted(left_at.keys() & right_at.keys())
-    return [*map(left_at.__getitem__, common)], [*map(right_at.__getitem__, common)]
-
-
-def _joined(ids: list[np.ndarray], ends: list[np.ndarray]) -> pa.Array:
-    """Decimal ids with commas, one string for each group of every text."""
-    before = np.cumsum([0, *map(len, ids)])
-    cuts = np.concatenate([[0], *(e + b for e, b in zip(ends, before))]).astype(np.int32)
-    return pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.concatenate(ids)).cast(pa.string())), ",")
+def common_ends(left: list[bytes], right: list[bytes]) -> list[tuple[int, int]]:
+    """For every byte at which a token of both sides ends: how many tokens of each side end by then."""
+    left_at = dict(zip(accumulate(map(len, left)), range(1, len(left) + 1)))
+    right_at = dict(zip(accumulate(map(len, right)), range(1, len(right) + 1)))
+    return [(left_at[end], right_at[end]) for end in sorted(left_at.keys() & right_at.keys())]
+
+
+class Aligner:
+    """Aligns texts, and remembers the words between two spaces that it has aligned."""
+
+    def __init__(self, left: Transducer, piece_model: bytes):
+        self.left = left
+        self.right = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
+        self.right_bytes = piece_bytes(self.right)
+        self.space = [self.right.piece_to_id("▁")]
+        #: Pieces with a space behind another character may join two words; texts are then aligned whole.
+        self.split = (lambda text: [text]) if any(re.search(rb"\S ", p) for p in self.right_bytes) else split_at_spaces
+        self.known: dict[str, Aligned | None] = {}
+        self.characters = 0
+
+    def _align(self, word: str, right: list[int]) -> Aligned | None:
+        """``word`` begins with a space; None if one side does not give its bytes back."""
+        left = self.left.encode_part(word)
+        left_parts, right_parts = [self.left.bytes_of[i] for i in left], [self.right_bytes[i] for i in right]
+        if not b"".join(left_parts) == b"".join(right_parts) == word.encode("utf-8", "replace"):
+            return None
+        groups, links, i, j = [], [], 0, 0
+        left_names, right_names = [*map(str, left)], [*map(str, right)]
+        for next_i, next_j in common_ends(left_parts, right_parts):
+            groups.append(f"{','.join(left_names[i:next_i])}|{','.join(right_names[j:next_j])}")
+            links.append(left[next_i - 1] << 32 | right[next_j - 1])
+            i, j = next_i, next_j
+        return len(left), len(right), ";".join(groups), array("q", links).tobytes()
+
+    def align(self, text: str | None) -> Aligned:
+        """Numbers of tokens, groups and links of a whole text."""
+        words = self.split(" " + text) if text else []
+        if self.characters > CHARACTERS_KEPT:
+            self.known.clear()
+            self.characters = 0
+        new = [*set(words).difference(self.known)]
+        self.characters += sum(map(len, new))
+        # The piece tokenizer puts the leading space back, but for an empty text.
+        pieces = (ids or self.space for ids in self.right.encode([word[1:] for word in new], num_threads=1))
+        self.known.update(zip(new, map(self._align, new, pieces)))
+        found = [*map(self.known.__getitem__, words)]
+        if not found or None in found:
+            return 0, 0, "", b""
+        left, right, groups, links = zip(*found)
+        return sum(left), sum(right), ";".join(groups), b"".join(links)
 
 
 def align(docs: DataFrame, byte_vocabulary: str, piece_model: str, text: str = "text") -> DataFrame:
@@ -67,34 +106,11 @@ def align(docs: DataFrame, byte_vocabulary: str, piece_model: str, text: str = "
         pieces = context.broadcast(file.read())  # likewise
 
     def start():
-        left = encoder.value
-        right = sentencepiece.SentencePieceProcessor(model_proto=pieces.value)
-        right_bytes = piece_bytes(right)
-
-        def tokens(value: str, right_ids: list[int]):
-            """Ids of both sides and the ends of their groups."""
-            left_ids = left.encode_text(" " + value) if value else np.zeros(0, np.int32)
-            left_parts = [*map(left.bytes_of.__getitem__, left_ids.tolist())]
-            right_parts = [*map(right_bytes.__getitem__, right_ids)]
-            if not value or not b"".join(left_parts) == b"".join(right_parts) == b" " + value.encode("utf-8", "replace"):
-                return [np.zeros(0, np.int32)] * 4
-            ends = common_ends([*map(len, left_parts)], [*map(len, right_parts)])
-            return [left_ids, *(np.array(x, np.int32) for x in (right_ids, *ends))]
+        aligner = Aligner(encoder.value, pieces.value)
 
         def compute(batch: pa.RecordBatch) -> list:
-            out = []
-            column = batch.column(text).fill_null("")
-            for first, last in text_blocks(column):
-                values = column[first:last].to_pylist()
-                left_ids, right_ids, left_ends, right_ends = zip(
-                    *map(tokens, values, right.encode(values, num_threads=1)))
-                links = [(a[i - 1].astype(np.int64) << 32) | b[j - 1]
-                         for a, b, i, j in zip(left_ids, right_ids, left_ends, right_ends)]
-                each = pc.binary_join_element_wise(_joined(left_ids, left_ends), _joined(right_ids, right_ends), "|")
-                bounds = pa.array(np.cumsum([0, *map(len, left_ends)]), pa.int32())
-                out.append([np.array([*map(len, left_ids)]), np.array([*map(len, right_ids)]),
-                            pc.binary_join(pa.ListArray.from_arrays(bounds, each), ";"), list_array(links)])
-            return [pa.concat_arrays([pa.array(x) for x in column]) for column in zip(*out)] or [[]] * 4
+            left, right, groups, links = zip(*(aligner.align(value.as_py()) for value in batch.column(text)))
+            return [[*left], [*right], [*groups], list_array([np.frombuffer(x, np.int64) for x in links])]
 
         return compute
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import codecs
 import json
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 
@@ -25,9 +26,12 @@ from ledgerflow.llm.arrow import add_columns, list_array
 from ledgerflow.llm.bpe import byte_characters
 
 #: The published pattern that splits a text into words, each of which is encoded by itself.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words, and moves and token pairs, that a worker remembers before it starts anew.
-WORDS_KEPT = 1 << 18
+WORD_PATTERN = regex.compile(
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: Splits texts before the spaces that follow other characters; no word goes on beyond such a place.
+split_at_spaces = re.compile(r"(?<=\S)(?= )").split
+#: Characters of encoded words, and moves and token pairs, that a worker remembers before it starts anew.
+CHARACTERS_KEPT = 1 << 23
 MOVES_KEPT = 1 << 19
 #: Rank of neighbours that do not merge.
 NEVER = float("inf")
@@ -59,11 +63,9 @@ class Transducer:
     token needs no merges.
     """
 
-    def __init__(self, ranks: dict[bytes, int], merges: dict[tuple[bytes, bytes], int] | None = None,
-                 pattern: str = WORD_PATTERN):
+    def __init__(self, ranks: dict[bytes, int], merges: dict[tuple[bytes, bytes], int] | None = None):
         self.ranks = ranks
         self.merges = merges
-        self.pattern = pattern
         self.bytes_of = {number: token for token, number in ranks.items()}
         #: The tree of all tokens' bytes: child node by 256 * node + byte, and the token that ends in a node.
         self.children: dict[int, int] = {}
@@ -75,7 +77,8 @@ class Transducer:
             self.ends[node] = number
         self.inner = {key >> 8 for key in self.children}
         self.steps: dict[int, list[tuple[float, bytes, bytes]]] = {}
-        self.words: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
+        self.characters = 0
         self._restart()
 
     def _joint_rank(self, left: bytes, right: bytes) -> float:
@@ -180,14 +183,20 @@ class Transducer:
                 ids += final
         return ids + next([*tokens] for tokens, node in self.states[state][1] if not node)
 
+    def encode_part(self, part: str) -> list[int]:
+        """Token ids of a part of a text, which is not remembered."""
+        return [i for word in WORD_PATTERN.findall(part) for i in self.encode_word(word.encode("utf-8", "replace"))]
+
     def encode_text(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text; null is an empty text."""
-        words = regex.findall(self.pattern, text) if text else []
-        if len(self.words) > WORDS_KEPT:
-            self.words.clear()
-        for word in set(words).difference(self.words):
-            self.words[word] = array("i", self.encode_word(word.encode("utf-8", "replace"))).tobytes()
-        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
+        parts = split_at_spaces(text) if text else []
+        if self.characters > CHARACTERS_KEPT:
+            self.known.clear()
+            self.characters = 0
+        for part in set(parts).difference(self.known):
+            self.known[part] = array("i", self.encode_part(part)).tobytes()
+            self.characters += len(part)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32)
 
 
 def text_pieces(ids: Iterable[int], bytes_of: list[bytes]) -> Iterator[str]:
@@ -204,14 +213,13 @@ def text_pieces(ids: Iterable[int], bytes_of: list[bytes]) -> Iterator[str]:
     yield decoder.decode(b"", final=True)
 
 
-def encode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids",
-           pattern: str = WORD_PATTERN) -> DataFrame:
+def encode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add the token ids of every whole text as array<int> column ``ids``, which replaces one of that name.
 
     A null or empty text has an empty array.  There are no special tokens:
     their strings are ordinary text.
     """
-    shared = df.sparkSession.sparkContext.broadcast(Transducer(read_ranks(ranks_path), pattern=pattern))  # bounded by the vocabulary
+    shared = df.sparkSession.sparkContext.broadcast(Transducer(read_ranks(ranks_path)))  # bounded by the vocabulary
 
     def start():
         transducer = shared.value  # the tasks of a worker share what it remembers

@@ -77,7 +77,7 @@ def test_byte_tokens_equal_the_public_library(spark):
     import tiktoken
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    library = tiktoken.Encoding("own", pat_str=byte_bpe.WORD_PATTERN, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.WORD_PATTERN.pattern, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
     docs = frame(spark, mixed_texts()).selectExpr("*", "'old' as token_ids")
     for r in byte_bpe.decode(byte_bpe.encode(docs, path), path).collect():
         assert r["token_ids"] == library.encode_ordinary(r["text"] or "")

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrow import add_columns, list_array
 from ledgerflow.llm.byte_bpe import Transducer, read_merges, split_at_spaces
+from ledgerflow.llm.words import BLOCK_BYTES
 
 #: Tokens on the left and on the right, groups, and links as 64-bit integers.
 Aligned = tuple[int, int, str, bytes]
 #: Characters of aligned words that a worker remembers before it starts anew.
-CHARACTERS_KEPT = 1 << 22
+CHARACTERS_KEPT = 1 << 20
 #: Token pairs whose counts are looked up at once; more are looked up in several passes.
 PAIRS_AT_ONCE = 4_000_000
 
@@ -114,7 +115,8 @@ def align(docs: DataFrame, byte_vocabulary: str, piece_model: str, text: str = "
 
         return compute
 
-    return add_columns(docs, "n_left long, n_right long, groups string, links array<long>", start)
+    return add_columns(docs, "n_left long, n_right long, groups string, links array<long>", start,
+                       batch_bytes=BLOCK_BYTES)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:

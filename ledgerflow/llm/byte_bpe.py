@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 
 from ledgerflow.llm.arrow import add_columns, list_array
 from ledgerflow.llm.bpe import byte_characters
+from ledgerflow.llm.words import BLOCK_BYTES
 
 #: The published pattern that splits a text into words, each of which is encoded by itself.
 WORD_PATTERN = regex.compile(
@@ -31,8 +32,8 @@ WORD_PATTERN = regex.compile(
 #: Splits texts before the spaces that follow other characters; no word goes on beyond such a place.
 split_at_spaces = re.compile(r"(?<=\S)(?= )").split
 #: Characters of encoded words, and moves and token pairs, that a worker remembers before it starts anew.
-CHARACTERS_KEPT = 1 << 23
-MOVES_KEPT = 1 << 19
+CHARACTERS_KEPT = 1 << 21
+MOVES_KEPT = 1 << 18
 #: Rank of neighbours that do not merge.
 NEVER = float("inf")
 
@@ -229,7 +230,7 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token
 
         return compute
 
-    return add_columns(df, f"`{ids}` array<int>", start)
+    return add_columns(df, f"`{ids}` array<int>", start, batch_bytes=BLOCK_BYTES)
 
 
 def decode(df: DataFrame, ranks_path: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
@@ -251,4 +252,4 @@ def decode(df: DataFrame, ranks_path: str, ids: str = "token_ids", decoded: str
 
         return compute
 
-    return add_columns(df, f"`{decoded}` string", start)
+    return add_columns(df, f"`{decoded}` string", start, batch_bytes=BLOCK_BYTES)

@@ -12,7 +12,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import re
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ from ledgerflow.llm.words import mix, text_blocks
 UNDETERMINED = "und"
 WORD_START = "▁"
 #: Runs of letters; a longer run is scored in parts of this length.
-WORD = re.compile(r"[^\W\d_]{1,32}")
+WORD = regex.compile(r"\p{L}{1,32}")
 LONGEST_PIECE = 16
 #: Probability of a character, in any language, that the vocabulary lacks.
 UNKNOWN = 1e-7

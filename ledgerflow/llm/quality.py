@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrow import add_columns
+from ledgerflow.llm.tables import saved
 from ledgerflow.llm.words import text_blocks, utf8
 
 TERMS = 4096
@@ -72,16 +73,15 @@ class QualityModel:
         return np.where(counts.any(axis=1), share, self.labels.mean())
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "quality", most_texts: int = 3000,
-        dimensions: int = 48, neighbours: int = 15) -> QualityModel:
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
+        most_texts: int = 3000, dimensions: int = 48, neighbours: int = 15) -> QualityModel:
     """Learn from at most ``most_texts`` labelled texts, drawn evenly by a hash; null labels are left out.
 
-    Copies of a text with one label count once, so that none fills the sample.
-    Term counts are made on the executors; what reaches the driver is bounded
-    by ``most_texts`` times the number of terms.
+    ``labels`` marks documents by their ``key``.  Copies of a text with one
+    label count once, so that none fills the sample.  Term counts are made on
+    the executors; what reaches the driver is bounded by ``most_texts`` times
+    the number of terms.
     """
-    rows = labelled.filter(F.col(label).isNotNull()).select(
-        F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("double").alias("label"))
 
     def count(batches):
         for batch in batches:
@@ -91,11 +91,14 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "quality", most_te
                     [pa.array([c.astype(np.float32).tobytes() for c in counts], pa.binary()),
                      batch.column("label")[first:last]], ["counts", "label"])
 
-    # Only hashes are compared over all rows; whole texts move once the last hash to draw is known.
-    place = F.xxhash64("text")
-    places = rows.select(place.alias("place"), "label").distinct().orderBy("place", "label").limit(most_texts)
-    last = places.agg(F.max("place")).first()[0]
-    drawn = rows.filter(place <= F.lit(last)).dropDuplicates(["text", "label"]).orderBy(place, "label").limit(most_texts)
+    # Labels meet hashes; whole texts move only once they are drawn.
+    hashed = docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("place", F.xxhash64("text"))
+    marks = labels.filter(F.col(label).isNotNull()).select(key, F.col(label).cast("double").alias("label"))
+    places = saved(hashed.drop("text").join(marks, key).select("place", "label").distinct().orderBy("place", "label").limit(
+        most_texts), "labelled-texts")
+    texts = hashed.join(F.broadcast(places.select("place").distinct()), "place").groupBy("place").agg(
+        F.first("text").alias("text"))
+    drawn = texts.join(places, "place").orderBy("place", "label").select("text", "label")
     found = drawn.mapInArrow(count, "counts binary, label double").collect()
     counts = np.frombuffer(b"".join(r["counts"] for r in found), np.float32).reshape(-1, TERMS)
     labels = np.array([r["label"] for r in found])

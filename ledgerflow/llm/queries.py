@@ -78,7 +78,7 @@ def document_quality(spark: SparkSession, data_root: str) -> DataFrame:
     docs = table(spark, data_root, "documents").select("doc_id", "text").withColumn(
         "held_out", language_id.held_out("doc_id", 4, 2))
     labels = table(spark, data_root, "labels").select("doc_id", "quality")
-    model = quality.fit(docs.filter("not held_out").join(labels, "doc_id"))
+    model = quality.fit(docs.filter("not held_out"), labels)
     return quality.score_quality(docs, model).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -235,10 +235,10 @@ def test_held_out_languages_and_quality(spark, data_dir):
     model = language_id.fit(docs.filter(~language_id.held_out("doc_id", 5, 0)), pieces)
     found = language_id.identify(docs.filter(language_id.held_out("doc_id", 5, 0)), model).collect()
     assert sum(r["lang"] == r["lang_pred"] for r in found) >= 0.97 * len(found)
-    assert {(r["lang_pred"], r["score"]) for r in language_id.identify(frame(spark, [None, "", "1 2"]), model).collect()} == {("und", 0.0)}
+    assert {(r["lang_pred"], r["score"]) for r in language_id.identify(frame(spark, [None, "", "1 2", "½ ² ①"]), model).collect()} == {("und", 0.0)}
 
     labels = spark.read.parquet(f"{root}/labels.parquet")
-    scorer = quality.fit(docs.filter(~language_id.held_out("doc_id", 4, 2)).join(labels, "doc_id"))
+    scorer = quality.fit(docs.filter(~language_id.held_out("doc_id", 4, 2)), labels)
     found = quality.score_quality(docs.filter(language_id.held_out("doc_id", 4, 2)).join(labels, "doc_id"), scorer).collect()
     assert sum((r["score"] >= 0.7) == (r["quality"] == 1) for r in found) >= 0.95 * len(found)
     assert all(0 <= r["score"] <= 1 for r in quality.score_quality(frame(spark, ODD), scorer).collect())
@@ -254,9 +254,22 @@ def test_rare_languages_are_learned(spark):
 
 def test_copies_count_once_for_quality(spark):
     texts = [f"Copied text {'#' * i} here" for i in range(10)] * 100 + [f"single {'-+' * i} 12" for i in range(10)]
-    model = quality.fit(frame(spark, texts).selectExpr("text", "int(text like 'Copied%') as quality"), most_texts=20)
+    docs = frame(spark, texts)
+    model = quality.fit(docs, docs.selectExpr("doc_id", "int(text like 'Copied%') as quality"), most_texts=20)
     assert sorted(model.labels) == [0] * 10 + [1] * 10
-    assert quality.fit(frame(spark, ["a"]).selectExpr("text", "int(null) as quality")).labels.size == 0
+    assert quality.fit(docs, docs.selectExpr("doc_id", "int(null) as quality")).labels.size == 0
+
+
+def test_votes_equal_comparing_all_pairs():
+    rnd = np.random.default_rng(1)
+    terms = rnd.integers(0, 5, (40, quality.TERMS)).astype(np.float32)
+    model = quality.QualityModel(np.ones(quality.TERMS, np.float32), rnd.normal(size=(quality.TERMS, 6)).astype(np.float32),
+                                 np.zeros((0, 6), np.float32), rnd.integers(0, 2, 30).astype(float), 5)
+    model.vectors = model.embed(terms[:30])
+    for counts, score in zip(terms[30:], model.vote(terms[30:])):
+        near = sorted(((float(model.embed(counts[None])[0] @ v), l) for v, l in zip(model.vectors, model.labels)), reverse=True)[:5]
+        weights = [max(cosine, 1e-6) ** 8 for cosine, _ in near]
+        assert score == pytest.approx(sum(w * l for w, (_, l) in zip(weights, near)) / sum(weights), rel=1e-3)
 
 
 def test_word_probability_sums_all_segmentations():

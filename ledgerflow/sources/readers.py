@@ -11,8 +11,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerflow.sources.schemas import PLATFORM_SCHEMAS, RAW_FIELDS, raw_schema
+from ledgerflow.sources.schemas import LANDING, PLATFORM_SCHEMAS, RAW_FIELDS, XML_PARENTS, raw_schema
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -51,38 +52,33 @@ def read_raw_stream(spark: SparkSession, path: str, table: str, max_files_per_tr
 
 
 def read_xml_records(spark: SparkSession, path: str, table: str, row_tag: str) -> DataFrame:
-    """Records of an ERP XML response, one element per record, flattened to the raw shape.
-
-    A field element that holds child elements becomes ``TAG_SUB`` columns (one
-    nested level), an empty element reads as '' and a missing one as NULL.
-    Landing columns are not part of the XML and come out NULL; the caller
-    stamps them for the run.
+    """Records of a source system's XML responses in the raw shape, text unchanged.
+
+    Every ``row_tag`` element is one record, whatever control elements stand
+    beside it.  A field inside a parent element is named ``PARENT_FIELD``, an
+    empty element reads as '' and a missing one as NULL.  The landing columns
+    come from folder names (``tenant_id=.../connection_id=.../run_id=.../
+    extracted_at=...``); where a folder does not name one it is NULL.  The
+    schema is explicit, so the files are read once.
     """
-    fields = RAW_FIELDS[table]
-    df = (
+    ensure_utc(spark)
+    inner: dict[str, list[StructField]] = {}
+    columns, outer = [], []
+    for name in RAW_FIELDS[table]:
+        parent = next((p for p in XML_PARENTS if name.startswith(p + "_")), None)
+        if parent is None:
+            outer.append(StructField(name, StringType()))
+            columns.append(F.col(name))
+        else:
+            child = name[len(parent) + 1:]
+            inner.setdefault(parent, []).append(StructField(child, StringType()))
+            columns.append(F.col(parent)[child].alias(name))
+    parents = [StructField(parent, StructType(children)) for parent, children in inner.items()]
+    records = (
         spark.read.format("xml")
+        .schema(StructType([*outer, *parents, *LANDING]))
         .option("rowTag", row_tag)
-        .option("inferSchema", "false")
-        .option("nullValue", "\u0000")
+        .option("ignoreSurroundingSpaces", "false")
         .load(path)
     )
-    nested = {}
-    for f in df.schema.fields:
-        if hasattr(f.dataType, "fields"):
-            for sub in f.dataType.fields:
-                nested[f"{f.name}_{sub.name}"] = F.col(f"`{f.name}`.`{sub.name}`")
-    cols = []
-    for name in fields:
-        if name in df.columns:
-            cols.append(F.col(f"`{name}`").cast("string").alias(name))
-        elif name in nested:
-            cols.append(nested[name].cast("string").alias(name))
-        else:
-            cols.append(F.lit(None).cast("string").alias(name))
-    landing = [
-        F.lit(None).cast("string").alias("tenant_id"),
-        F.lit(None).cast("string").alias("connection_id"),
-        F.lit(None).cast("string").alias("run_id"),
-        F.lit(None).cast("timestamp").alias("extracted_at"),
-    ]
-    return df.select(*landing, *cols)
+    return records.select(*(field.name for field in LANDING), *columns)

@@ -65,6 +65,9 @@ RAW_FIELDS: dict[str, tuple[str, ...]] = {
     ),
 }
 
+#: Elements of XML responses that hold fields of their own.
+XML_PARENTS = ("DISPLAYCONTACT",)
+
 
 def raw_schema(table: str) -> StructType:
     """Landing columns then every source field as a nullable string."""
@@ -128,5 +131,6 @@ ADDRESS = StructType([
 ])
 
 __all__ = [
-    "ADDRESS", "BooleanType", "DateType", "LANDING", "PLATFORM_SCHEMAS", "RAW_FIELDS", "raw_schema",
+    "ADDRESS", "BooleanType", "DateType", "LANDING", "PLATFORM_SCHEMAS", "RAW_FIELDS", "XML_PARENTS",
+    "raw_schema",
 ]

@@ -205,20 +205,30 @@ def test_period_changes_last_wins_and_reapply(spark):
         periods.apply_period_changes(status, bad, "me", at).collect()
 
 
-def test_xml_records_flatten_one_level(spark, tmp_path):
-    # Made-up ERP XML response: one full record, one with an empty and a missing field.
-    xml = """<response><data totalcount="2" numremaining="0" resultId="r1">
-<vendor><RECORDNO>1</RECORDNO><VENDORID>V1</VENDORID><NAME>Acme</NAME><STATUS>active</STATUS>
-<DISPLAYCONTACT><EMAIL1>a@x.example</EMAIL1></DISPLAYCONTACT><WHENMODIFIED>2024-01-02T03:04:05Z</WHENMODIFIED></vendor>
-<vendor><RECORDNO>2</RECORDNO><VENDORID>V2</VENDORID><NAME></NAME><WHENMODIFIED>2024-01-03T00:00:00Z</WHENMODIFIED></vendor>
-</data></response>"""
-    path = tmp_path / "vendors.xml"
-    path.write_text(xml)
-    from ledgerflow.sources.readers import read_xml_records
-
-    rows = {r["VENDORID"]: r for r in read_xml_records(spark, str(path), "raw_vendor", "vendor").collect()}
-    assert rows["V1"]["NAME"] == "Acme" and rows["V1"]["DISPLAYCONTACT_EMAIL1"] == "a@x.example"
-    assert rows["V2"]["NAME"] in ("", None) and rows["V2"]["STATUS"] is None
+def test_xml_records_keep_text_and_landing(spark, tmp_path):
+    from ledgerflow.plans.loads import xml_response_load
+
+    # Made-up ERP XML responses: a full record, one with empty and missing fields, and a repeated one without any.
+    xml = """<?xml version="1.0" encoding="UTF-8"?>
+<response><control><status>success</status></control><listtype>vendor</listtype><count>4</count>
+<data totalcount="4" numremaining="0" resultId="r1">
+<VENDOR><RECORDNO>1</RECORDNO><VENDORID>V1</VENDORID><NAME> Acme &amp; <![CDATA[<Söhne>]]>
+GmbH&#13;</NAME><STATUS>null</STATUS><EMAIL1>b@x.example</EMAIL1><UNKNOWN>x</UNKNOWN>
+<DISPLAYCONTACT><EMAIL1>a@x.example</EMAIL1><MAILADDRESS_CITY>  </MAILADDRESS_CITY></DISPLAYCONTACT></VENDOR>
+<VENDOR><RECORDNO>002</RECORDNO><VENDORID>V2</VENDORID><NAME></NAME><DISPLAYCONTACT><EMAIL1/></DISPLAYCONTACT></VENDOR>
+<VENDOR></VENDOR><VENDOR></VENDOR></data></response>"""
+    folder = tmp_path / "tenant_id=007" / "connection_id=c1" / "run_id=r1" / "extracted_at=2024-01-02 03%3A04%3A05.678901"
+    folder.mkdir(parents=True)
+    (folder / "page1.xml").write_text(xml, encoding="utf-8")
+    records = xml_response_load(spark, str(tmp_path))
+    assert records.schema == raw_schema("raw_vendor")
+    rows = {r["VENDORID"]: r for r in records.collect()}
+    first, second = rows["V1"], rows["V2"]
+    assert first["NAME"] == " Acme & <Söhne>\nGmbH\r" and first["STATUS"] == "null" and first["EMAIL1"] == "b@x.example"
+    assert first["DISPLAYCONTACT_EMAIL1"] == "a@x.example" and first["DISPLAYCONTACT_MAILADDRESS_CITY"] == "  "
+    assert (second["RECORDNO"], second["NAME"], second["DISPLAYCONTACT_EMAIL1"], second["STATUS"]) == ("002", "", "", None)
+    assert records.filter("VENDORID is null and RECORDNO is null").count() == 2
+    assert records.filter("tenant_id = '007' and run_id = 'r1' and extracted_at = '2024-01-02 03:04:05.678901'").count() == 4
 
 
 def test_run_lifecycle_transitions(spark):

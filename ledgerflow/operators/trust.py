@@ -152,6 +152,13 @@ def verify_certificates(certificates: DataFrame, key: bytes) -> DataFrame:
     )
 
 
+def with_released_runs(scored: DataFrame, releases: DataFrame) -> DataFrame:
+    """Gate results in which the runs of ``releases`` are no longer quarantined."""
+    released = releases.select("run_id", F.lit(True).alias("_released"))
+    held = F.col("quarantined") & F.col("_released").isNull()
+    return gate_outcome(scored.join(released, "run_id", "left").withColumn("quarantined", held).drop("_released"))
+
+
 def release_quarantine(log: DataFrame, release_ids: DataFrame, approver: str, note: str,
                        release_time: dt.datetime) -> DataFrame:
     """Resolve the quarantine entries of chosen runs; other entries stay open.

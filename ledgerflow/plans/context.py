@@ -16,14 +16,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import normalise as N
-from ledgerflow.sinks import store
+from ledgerflow.sinks import changes, store
 from ledgerflow.sources.readers import read_platform, read_raw
 from ledgerflow.sources.schemas import PLATFORM_SCHEMAS
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
+    """Tables under ``root``, with the state changes recorded under ``state`` (by default a published store's own)."""
+
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None,
+                 state: str | None = None):
         self.spark = spark
+        self._state = state
         self.root = root
         self._overrides = dict(overrides or {})
 
@@ -58,9 +62,15 @@ class Warehouse:
         return n.current(self.raw(n.raw_table), self.sync_run)
 
     # platform tables
+    @cached_property
+    def state(self) -> str | None:
+        """The folder whose recorded changes count for these tables."""
+        return self._state or (self.root if self.published else None)
+
     @cached_property
     def sync_run(self) -> DataFrame:
-        return self.platform("sync_run")
+        runs = self.platform("sync_run")
+        return runs if self.state is None else changes.apply(runs, self.state, changes.RUNS)
 
     @cached_property
     def sync_cursor(self) -> DataFrame:
@@ -68,7 +78,11 @@ class Warehouse:
 
     @cached_property
     def platform_event(self) -> DataFrame:
-        return self.platform("platform_event")
+        events = self.platform("platform_event")
+        if self.state is None:
+            return events
+        own = changes.recorded(self.spark, self.state, changes.EVENTS).select(*events.columns).dropDuplicates(["event_id"])
+        return events.unionByName(own.join(events.select("event_id"), "event_id", "left_anti"))
 
     @cached_property
     def budget_line(self) -> DataFrame:
@@ -76,7 +90,8 @@ class Warehouse:
 
     @cached_property
     def period_status(self) -> DataFrame:
-        return self.platform("period_status")
+        status = self.platform("period_status")
+        return status if self.state is None else changes.apply(status, self.state, changes.PERIODS, insert=True)
 
     # contract views
     @cached_property

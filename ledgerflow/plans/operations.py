@@ -6,13 +6,15 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import browse as B
 from ledgerflow.operators import periods as P
 from ledgerflow.operators import platform as PL
 from ledgerflow.plans import defaults as D
 from ledgerflow.plans.context import Warehouse
-from ledgerflow.sinks import store
+from ledgerflow.session import cut_lineage, scratch_path
+from ledgerflow.sinks import changes, store
 from ledgerflow.sources.catalog import OBJECTS, RAW_TABLES
 
 
@@ -26,14 +28,27 @@ def object_freshness(spark: SparkSession, root: str, as_of: dt.datetime = D.AS_O
     return PL.object_freshness(Warehouse(spark, root).sync_cursor, as_of)
 
 
-def stale_data_alert(spark: SparkSession, root: str, as_of: dt.datetime = D.AS_OF) -> DataFrame:
-    """A data-stale alert per tenant whose last completed sync is over eight hours old."""
-    return PL.stale_data_alerts(Warehouse(spark, root).sync_run, as_of)
+def _stored_state(spark: SparkSession, root: str, target: str | None) -> Warehouse:
+    """The tables under ``root`` with the state kept under ``target``, by default a new folder beside the checkpoints."""
+    return Warehouse(spark, root, state=target or scratch_path(spark, "state"))
 
 
-def stale_run_cleanup(spark: SparkSession, root: str, as_of: dt.datetime = D.AS_OF) -> DataFrame:
-    """The run table after failing runs stuck for more than two hours."""
-    return PL.stale_run_cleanup(Warehouse(spark, root).sync_run, as_of)
+def stale_data_alert(spark: SparkSession, root: str, as_of: dt.datetime = D.AS_OF, target: str | None = None) -> DataFrame:
+    """Raise an alert per tenant whose last completed sync is over eight hours old, and add it to the event log."""
+    w = _stored_state(spark, root, target)
+    alerts = cut_lineage(PL.stale_data_alerts(w.sync_run, as_of))
+    events = PL.with_event_ids(PL.alert_events(alerts, as_of))
+    changes.record(events.withColumn("changed_at", F.col("created_at")), w.state, changes.EVENTS)
+    return alerts
+
+
+def stale_run_cleanup(spark: SparkSession, root: str, as_of: dt.datetime = D.AS_OF, target: str | None = None) -> DataFrame:
+    """Fail runs stuck for more than two hours; the result is the whole run table, ``changed`` tells which."""
+    w = _stored_state(spark, root, target)
+    runs = cut_lineage(PL.stale_run_cleanup(w.sync_run, as_of))
+    failed = runs.filter("changed").withColumn("changed_at", F.col("completed_at"))
+    changes.record(failed, w.state, changes.RUNS)
+    return runs
 
 
 def event_log_query(spark: SparkSession, root: str, event_type: str | None = None, limit: int = 50) -> DataFrame:
@@ -91,10 +106,17 @@ def period_status_lookup(spark: SparkSession, root: str, fiscal_years: Sequence[
     return P.period_status_lookup(w.tenants, w.period_status, fiscal_years)
 
 
-def period_close_update(spark: SparkSession, root: str, changes: DataFrame, actor: str,
-                        change_time: dt.datetime) -> DataFrame:
-    """The period status table after upserting the given changes."""
-    return P.apply_period_changes(Warehouse(spark, root).period_status, changes, actor, change_time)
+def period_close_update(spark: SparkSession, root: str, updates: DataFrame, actor: str, change_time: dt.datetime,
+                        target: str | None = None) -> DataFrame:
+    """Set the close status of periods, log the closing events, and return the whole period status table."""
+    w = _stored_state(spark, root, target)
+    key = list(changes.PERIODS.key)
+    after = cut_lineage(P.apply_period_changes(w.period_status, updates, actor, change_time))
+    named = after.join(updates.select(*key).distinct(), key, "left_semi")
+    changes.record(named.withColumn("changed_at", F.lit(change_time).cast("timestamp")), w.state, changes.PERIODS)
+    events = PL.with_event_ids(P.period_events(updates, change_time))
+    changes.record(events.withColumn("changed_at", F.col("created_at")), w.state, changes.EVENTS)
+    return after
 
 
 def period_listing(spark: SparkSession, root: str, fiscal_year: int | None = None) -> DataFrame:

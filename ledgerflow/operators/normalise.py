@@ -303,13 +303,25 @@ BY_TARGET: dict[str, Normaliser] = {n.target_table: n for n in NORMALISERS.value
 REJECTABLE = ("raw_gl_detail", "raw_ap_bill", "raw_ar_invoice", "raw_vendor", "raw_customer", "raw_gl_account")
 
 
+def readable(raw: DataFrame) -> DataFrame:
+    """Landed rows of text files without the lines that could not be read."""
+    return raw.filter(F.col("malformed").isNull()).drop("malformed") if "malformed" in raw.columns else raw
+
+
 def rejected_rows(raw: DataFrame, raw_table: str) -> DataFrame:
     """Landed rows that normalisation cannot accept, with the first reason that applies.
 
     All runs count, whatever their status.  No source id gives 'missing_id';
     ledger lines with an id but no parsable posting date give 'bad_date', else
-    an amount sent but unparsable gives 'bad_amount'.
+    an amount sent but unparsable gives 'bad_amount'.  Lines of text files that
+    could not be read (``malformed``) give 'malformed_record'.
     """
+    if "malformed" in raw.columns:
+        broken = raw.filter(F.col("malformed").isNotNull()).select(
+            F.lit(raw_table).alias("object_name"), "tenant_id", "run_id", F.lit("").alias("source_id"),
+            F.lit("malformed_record").alias("reason"))
+        good = readable(raw)
+        return broken.unionByName(rejected_rows(good, raw_table)) if raw_table in REJECTABLE else broken
     n = NORMALISERS[raw_table]
     if raw_table == "raw_gl_detail":
         amount_text = field("AMOUNT")

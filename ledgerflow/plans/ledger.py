@@ -49,8 +49,12 @@ def customer_normalise(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).customer
 
 
-def bad_record_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed row that normalisation rejects, with its reason, over all runs."""
-    w = Warehouse(spark, root)
+def bad_record_quarantine(spark: SparkSession, root: str, text_records: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Every landed row that normalisation rejects, with its reason, over all runs.
+
+    ``text_records`` are records read from text files, by raw table; their
+    unreadable lines count too.
+    """
+    w, further = Warehouse(spark, root), text_records or {}
     parts = [N.rejected_rows(w.raw(t), t) for t in N.REJECTABLE]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [*parts, *(N.rejected_rows(records, t) for t, records in further.items())])

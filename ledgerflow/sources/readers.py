@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerflow.session import cut_lineage
 from ledgerflow.sources.schemas import LANDING, PLATFORM_SCHEMAS, RAW_FIELDS, XML_PARENTS, raw_schema
 
 
@@ -82,3 +83,26 @@ def read_xml_records(spark: SparkSession, path: str, table: str, row_tag: str) -
         .load(path)
     )
     return records.select(*(field.name for field in LANDING), *columns)
+
+
+def read_text_records(spark: SparkSession, path: str, table: str, file_format: str = "json") -> DataFrame:
+    """Records of exported JSON-lines or CSV files in the raw shape, with the text of unreadable lines as ``malformed``.
+
+    The landing columns come from folder names as for XML responses, so a
+    broken line still belongs to its run; its fields are NULL.  CSV files have
+    a header with the fields in landing order; an empty field is NULL and a
+    quoted empty one ''.  The files are parsed once, into the checkpoint folder.
+    """
+    if file_format not in ("json", "csv"):
+        raise ValueError("file_format must be 'json' or 'csv'")
+    ensure_utc(spark)
+    fields = [StructField(name, StringType()) for name in RAW_FIELDS[table]]
+    reader = spark.read.schema(StructType([*fields, StructField("malformed", StringType()), *LANDING])).option(
+        "mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "malformed")
+    if file_format == "csv":
+        reader = reader.option("header", "true").option("escape", '"').option("nullValue", "\u0000")  # so that "" stays ''
+    good = F.col("malformed").isNull()
+    records = reader.format(file_format).load(path).select(
+        *(field.name for field in LANDING), *(F.when(good, F.col(f.name)).alias(f.name) for f in fields), "malformed")
+    # A query that needs few columns would parse only those and miss broken lines.
+    return cut_lineage(records)

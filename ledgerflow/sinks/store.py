@@ -112,6 +112,14 @@ def write_version(df: DataFrame, target: str, table: str, partition_by: list[str
     return path
 
 
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` to ``path`` unless a finished table is there; tells whether it was written."""
+    if _exists(df.sparkSession, path):
+        return False
+    df.write.mode("append").parquet(path)  # an unfinished write leaves nothing that can be read
+    return True
+
+
 class Paused(Exception):
     """A load has written as many tables as it was allowed to; the next call goes on from there."""
 

@@ -22,16 +22,18 @@ def _rounded_share(part: Column, total: Column, scale: int) -> Column:
     return F.round(part.cast("decimal(20,0)") * 100 / total.cast("decimal(20,0)"), scale)
 
 
-def _checks_gl(b: DataFrame) -> tuple[DataFrame, list]:
-    agg = b.groupBy("run_id", "tenant_id").agg(
-        F.count_if(F.col("posting_date").isNull()).alias("null_dates"),
-        F.count_if(F.col("account_number") == "").alias("empty_accounts"),
-        F.sum("debit_amount").alias("debits"),
-        F.sum("credit_amount").alias("credits"),
-        F.count("*").alias("rows"),
-        F.count_if(F.col("description") == "").alias("empty_desc"),
-    )
-    checks = [
+def _one_if(cond: Column) -> Column:
+    return F.when(cond, 1).otherwise(0)
+
+
+def _checks_gl() -> tuple[dict[str, Column], list]:
+    return {
+        "null_dates": _one_if(F.col("posting_date").isNull()),
+        "empty_accounts": _one_if(F.col("account_number") == ""),
+        "debits": F.col("debit_amount"),
+        "credits": F.col("credit_amount"),
+        "empty_desc": _one_if(F.col("description") == ""),
+    }, [
         ("gl_posting_date_not_null", "critical", F.col("null_dates") == 0),
         ("gl_account_number_not_null", "critical", F.col("empty_accounts") == 0),
         ("gl_debit_credit_balance", "warning", F.abs(F.col("debits") - F.col("credits")) < F.lit(0.01)),
@@ -39,59 +41,72 @@ def _checks_gl(b: DataFrame) -> tuple[DataFrame, list]:
         ("gl_description_completeness", "warning",
          _rounded_share(F.col("rows") - F.col("empty_desc"), F.col("rows"), 1) >= 50),
     ]
-    return agg, checks
 
 
-def _checks_tb(b: DataFrame) -> tuple[DataFrame, list]:
-    agg = b.groupBy("run_id", "tenant_id").agg(
-        F.sum("total_debits").alias("debits"),
-        F.sum("total_credits").alias("credits"),
-        F.count_if(F.col("account_number") == "").alias("empty_accounts"),
-    )
-    return agg, [
+def _checks_tb() -> tuple[dict[str, Column], list]:
+    return {
+        "debits": F.col("total_debits"),
+        "credits": F.col("total_credits"),
+        "empty_accounts": _one_if(F.col("account_number") == ""),
+    }, [
         ("tb_debit_credit_balance", "critical", F.abs(F.col("debits") - F.col("credits")) < F.lit(0.01)),
         ("tb_account_number_not_null", "critical", F.col("empty_accounts") == 0),
     ]
 
 
-def _checks_invoice(b: DataFrame, prefix: str, party: str) -> tuple[DataFrame, list]:
-    aggs = [
-        F.count_if(F.col(f"{party}_code") == "").alias("empty_party"),
-        F.count_if(~F.col("status").isin(*VALID_STATUSES)).alias("bad_status"),
-    ]
+def _checks_invoice(prefix: str, party: str) -> tuple[dict[str, Column], list]:
+    measures = {
+        "empty_party": _one_if(F.col(f"{party}_code") == ""),
+        "bad_status": _one_if(~F.col("status").isin(*VALID_STATUSES)),
+    }
     checks = [
         (f"{prefix}_{party}_code_not_null", "critical", F.col("empty_party") == 0),
         (f"{prefix}_valid_status_enum", "warning", F.col("bad_status") == 0),
     ]
     if prefix == "ap":
-        aggs.append(F.count_if(
-            F.abs(F.col("balance") - (F.col("total_amount") - F.col("paid_amount"))) > F.lit(0.01)
-        ).alias("inconsistent"))
+        measures["inconsistent"] = _one_if(
+            F.abs(F.col("balance") - (F.col("total_amount") - F.col("paid_amount"))) > F.lit(0.01))
         checks.append(("ap_balance_consistency", "warning", F.col("inconsistent") == 0))
-    return b.groupBy("run_id", "tenant_id").agg(*aggs), checks
+    return measures, checks
 
 
-def _checks_coa(b: DataFrame) -> tuple[DataFrame, list]:
-    agg = b.groupBy("run_id", "tenant_id").agg(F.count_if(F.col("account_type") == "").alias("empty_type"))
-    return agg, [("coa_account_type_not_null", "critical", F.col("empty_type") == 0)]
+def _checks_coa() -> tuple[dict[str, Column], list]:
+    return {"empty_type": _one_if(F.col("account_type") == "")}, [
+        ("coa_account_type_not_null", "critical", F.col("empty_type") == 0)]
 
 
-def _checks_party(b: DataFrame, party: str) -> tuple[DataFrame, list]:
-    agg = b.groupBy("run_id", "tenant_id").agg(F.count_if(F.col(f"{party}_name") == "").alias("empty_name"))
-    return agg, [(f"{party}_name_completeness", "warning", F.col("empty_name") == 0)]
+def _checks_party(party: str) -> tuple[dict[str, Column], list]:
+    return {"empty_name": _one_if(F.col(f"{party}_name") == "")}, [
+        (f"{party}_name_completeness", "warning", F.col("empty_name") == 0)]
 
 
+# Contract table -> its raw table and its checks: what each record adds to its run's sums, and conditions on the sums.
 CHECKS = {
     "gl_entry": ("raw_gl_detail", _checks_gl),
     "trial_balance": ("raw_trial_balance", _checks_tb),
-    "ap_invoice": ("raw_ap_bill", lambda b: _checks_invoice(b, "ap", "vendor")),
-    "ar_invoice": ("raw_ar_invoice", lambda b: _checks_invoice(b, "ar", "customer")),
+    "ap_invoice": ("raw_ap_bill", lambda: _checks_invoice("ap", "vendor")),
+    "ar_invoice": ("raw_ar_invoice", lambda: _checks_invoice("ar", "customer")),
     "chart_of_accounts": ("raw_gl_account", _checks_coa),
-    "vendor": ("raw_vendor", lambda b: _checks_party(b, "vendor")),
-    "customer": ("raw_customer", lambda b: _checks_party(b, "customer")),
+    "vendor": ("raw_vendor", lambda: _checks_party("vendor")),
+    "customer": ("raw_customer", lambda: _checks_party("customer")),
 }
 
 
+def measures(obj: str) -> dict[str, Column]:
+    """What one normalised record of ``obj`` adds to the sums of its run, by name; ``rows`` comes first."""
+    return {"rows": F.lit(1), **CHECKS[obj][1]()[0]}
+
+
+def judge(sums: DataFrame, obj: str) -> DataFrame:
+    """One row per (run, check) from the summed measures of every run's batch of ``obj``."""
+    rows = F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.lit(sev).alias("severity"),
+                 F.coalesce(cond, F.lit(False)).alias("passed"))
+        for name, sev, cond in CHECKS[obj][1]()[1]
+    ])
+    return sums.select("run_id", "tenant_id", F.lit(obj).alias("object_name"), F.inline(rows))
+
+
 def run_checks(raw: dict[str, DataFrame], batches: dict[str, DataFrame] | None = None) -> DataFrame:
     """One row per (run, check) over every run with a non-empty batch of the check's object.
 
@@ -99,17 +114,12 @@ def run_checks(raw: dict[str, DataFrame], batches: dict[str, DataFrame] | None =
     normalised batches by contract table name instead.
     """
     parts = []
-    for obj, (raw_table, build) in CHECKS.items():
+    for obj, (raw_table, _) in CHECKS.items():
         batch = (batches or {}).get(obj)
         if batch is None:
             batch = N.NORMALISERS[raw_table].batches(raw[raw_table])
-        agg, checks = build(batch)
-        rows = F.array(*[
-            F.struct(F.lit(name).alias("check_name"), F.lit(sev).alias("severity"),
-                     F.coalesce(cond, F.lit(False)).alias("passed"))
-            for name, sev, cond in checks
-        ])
-        parts.append(agg.select("run_id", "tenant_id", F.lit(obj).alias("object_name"), F.inline(rows)))
+        sums = batch.groupBy("run_id", "tenant_id").agg(*[F.sum(c).alias(name) for name, c in measures(obj).items()])
+        parts.append(judge(sums, obj))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -71,6 +71,20 @@ BALANCE_SHEET_TOTALS = (
 # Lines shown with the opposite sign of their raw balance (contra accounts).
 BALANCE_SHEET_NEGATED = ("accumulated_depreciation",)
 
+TEMPLATES = {
+    "income_statement": INCOME_STATEMENT,
+    "balance_sheet": tuple(
+        Line(key, order, key in BALANCE_SHEET_DETAIL, -1 if key in BALANCE_SHEET_NEGATED else 1)
+        for order, key in enumerate((*BALANCE_SHEET_DETAIL, *(total for total, _ in BALANCE_SHEET_TOTALS)), 1)),
+}
+
+
+def template(name: str, details_only: bool = False) -> tuple[Line, ...]:
+    """The lines of a statement in their order; with ``details_only`` those that sum accounts."""
+    if name not in TEMPLATES:
+        raise ValueError(f"no statement template {name!r}; there are {', '.join(sorted(TEMPLATES))}")
+    return tuple(line for line in TEMPLATES[name] if line.detail or not details_only)
+
 
 def _wide(sums: DataFrame, group: Sequence[str], keys: Sequence[str], value: str) -> DataFrame:
     """One row per group, one decimal column per line key (0 when the line has no accounts)."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import accounts as A
 from ledgerflow.operators import analysis as AN
@@ -93,8 +94,9 @@ def _variance(w: Warehouse, fiscal_year, fiscal_period, threshold_pct, scenario)
 
 def budget_variance(spark: SparkSession, root: str, fiscal_year: int = D.FISCAL_YEAR, fiscal_period: int | None = None,
                     threshold_pct: float = 10.0, scenario: str | None = None) -> DataFrame:
-    """Budget versus actual per tenant and account."""
-    return _variance(Warehouse(spark, root), fiscal_year, fiscal_period, threshold_pct, scenario)
+    """Budget versus actual per tenant and account; flagged accounts first, then the largest variances."""
+    return _variance(Warehouse(spark, root), fiscal_year, fiscal_period, threshold_pct, scenario).orderBy(
+        F.desc("is_flagged"), F.desc(F.abs("variance")), "tenant_id", "account_number")
 
 
 def budget_variance_summary(spark: SparkSession, root: str, fiscal_year: int = D.FISCAL_YEAR,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ledgerflow.operators import lineage
 from ledgerflow.operators.normalise import GL
 from ledgerflow.sources.schemas import PLATFORM_SCHEMAS, raw_schema
 
@@ -17,3 +18,8 @@ def no_rows(spark):
 def test_latest_versions_sort_landed_rows_once(spark):
     raw, _ = no_rows(spark)
     assert plan_of(GL.latest_raw(raw, GL.key)).count("Sort [") == 1
+
+
+def test_source_checksums_stay_out_of_the_shuffle(spark):
+    plan = plan_of(lineage.gl_with_checksum(*no_rows(spark)))
+    assert "sha2(" in plan and plan.rindex("sha2(") < plan.index("Exchange hashpartitioning(tenant_id")

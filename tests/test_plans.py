@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerflow.operators import lineage
+from ledgerflow.operators import browse, lineage
 from ledgerflow.operators.normalise import GL
 from ledgerflow.sources.schemas import PLATFORM_SCHEMAS, raw_schema
 
@@ -23,3 +23,10 @@ def test_latest_versions_sort_landed_rows_once(spark):
 def test_source_checksums_stay_out_of_the_shuffle(spark):
     plan = plan_of(lineage.gl_with_checksum(*no_rows(spark)))
     assert "sha2(" in plan and plan.rindex("sha2(") < plan.index("Exchange hashpartitioning(tenant_id")
+
+
+def test_an_exported_page_is_stored_once_found(spark):
+    ledger = GL.project(no_rows(spark)[0].unionByName(
+        spark.range(3).selectExpr("cast(id as string) RECORDNO", "'2024-01-02' BATCH_DATE"), allowMissingColumns=True))
+    lines = browse.gl_csv_lines(ledger, limit=2)
+    assert lines.count() == 3 and "Range" not in plan_of(lines)

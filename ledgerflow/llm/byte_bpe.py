@@ -1,6 +1,10 @@
 """Byte-level BPE encoding and decoding with a public file of ranked byte strings.
 
-A word's tokens are those in which every two neighbours would also stay as they
+The words of a batch are merged together, as arrays: in each round every word
+merges its neighbours of the lowest rank, until none of them can merge.
+
+The rounds of a word grow with its length, so long words go another way.  A
+word's tokens are those in which every two neighbours would also stay as they
 are if they stood alone.  That makes encoding a finite-state task: a transducer
 reads one byte at a time and holds every token sequence that may still turn out
 right, each with its unfinished last token.  Its states and moves are made when
@@ -14,11 +18,12 @@ import base64
 import codecs
 import json
 import re
-from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -36,6 +41,9 @@ CHARACTERS_KEPT = 1 << 21
 MOVES_KEPT = 1 << 18
 #: Rank of neighbours that do not merge.
 NEVER = float("inf")
+UNMERGED = (1 << 31) - 1
+#: Bytes up to which words are merged in rounds.
+SHORT_WORD = 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -56,6 +64,28 @@ def read_merges(path: str) -> tuple[dict[bytes, int], dict[tuple[bytes, bytes],
     return {token: spec["model"]["vocab"][name] for name, token in own.items()}, merges
 
 
+class PairRanks:
+    """The rank of every pair of tokens that merges, and the token that it becomes."""
+
+    def __init__(self, ranks: dict[bytes, int], merges: dict[tuple[bytes, bytes], int] | None):
+        if merges is None:
+            pairs = [(ranks[token[:i]], ranks[token[i:]], number, number) for token, number in ranks.items()
+                     for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
+        else:
+            pairs = [(ranks[a], ranks[b], rank, ranks[a + b]) for (a, b), rank in merges.items()]
+        left, right, self.rank, merged = np.array(pairs, np.int64).reshape(-1, 4).T
+        self.places = pd.Index(left << 32 | right)
+        self.rank = np.append(self.rank, UNMERGED)  # found at -1, the place of unknown pairs
+        self.merged = np.zeros(self.rank[:-1].max(initial=-1) + 1, np.int64)
+        self.merged[self.rank[:-1]] = merged
+
+    def of(self, tokens: np.ndarray, words: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Ranks of the tokens ``at`` some places with the next ones of the same word."""
+        after = np.minimum(at + 1, len(tokens) - 1)
+        found = self.rank[self.places.get_indexer(tokens[at] << 32 | tokens[after])]
+        return np.where((after > at) & (words[after] == words[at]), found, UNMERGED)
+
+
 class Transducer:
     """Encodes words and texts, and remembers the words.
 
@@ -67,6 +97,8 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int], merges: dict[tuple[bytes, bytes], int] | None = None):
         self.ranks = ranks
         self.merges = merges
+        self.pairs = PairRanks(ranks, merges)
+        self.of_byte = np.array([ranks.get(bytes([b]), -1) for b in range(256)])
         self.bytes_of = {number: token for token, number in ranks.items()}
         #: The tree of all tokens' bytes: child node by 256 * node + byte, and the token that ends in a node.
         self.children: dict[int, int] = {}
@@ -184,20 +216,58 @@ class Transducer:
                 ids += final
         return ids + next([*tokens] for tokens, node in self.states[state][1] if not node)
 
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all words, one after another, and the number of each id's word."""
+        ready = {i: self.encode_word(word) for i, word in enumerate(words)
+                 if len(word) > SHORT_WORD or self.merges is None and word in self.ranks}
+        done = [(np.full(len(ids), i), np.array(ids, np.int64)) for i, ids in ready.items() if len(ids) != 1]
+        single = {i: ids[0] for i, ids in ready.items() if len(ids) == 1}
+        done.append((np.array([*single], np.int64), np.array([*single.values()], np.int64)))
+        short = [b"" if i in ready else word for i, word in enumerate(words)]
+        tokens = self.of_byte[np.frombuffer(b"".join(short), np.uint8)]
+        owner = np.repeat(np.arange(len(words)), [*map(len, short)])
+        ranks = self.pairs.of(tokens, owner, np.arange(len(tokens)))
+        while len(tokens):
+            first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            # The lowest rank of each word and its place; of equal ranks the leftmost.
+            least = np.minimum.reduceat(ranks << 32 | np.arange(len(tokens)), first)
+            merging = least >> 32 != UNMERGED
+            at = least[merging] & 0xFFFFFFFF
+            tokens[at] = self.pairs.merged[least[merging] >> 32]
+            stay = np.repeat(merging, np.diff(np.append(first, len(tokens))))
+            done.append((owner[~stay], tokens[~stay]))
+            stay[at + 1] = False
+            at = (np.cumsum(stay) - 1)[at]
+            tokens, owner, ranks = tokens[stay], owner[stay], ranks[stay]
+            for changed in (at, np.maximum(at - 1, 0)):
+                ranks[changed] = self.pairs.of(tokens, owner, changed)
+        owner, tokens = map(np.concatenate, zip(*done))
+        order = np.argsort(owner, kind="stable")
+        return tokens[order], owner[order]
+
+    def encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of parts of texts, one after another, and how many ids each part has."""
+        words = [WORD_PATTERN.findall(part) for part in parts]
+        ids, word = self.encode_words([w.encode("utf-8", "replace") for found in words for w in found])
+        part = np.repeat(np.arange(len(parts)), [*map(len, words)])
+        return ids, np.bincount(part[word], minlength=len(parts))
+
     def encode_part(self, part: str) -> list[int]:
-        """Token ids of a part of a text, which is not remembered."""
-        return [i for word in WORD_PATTERN.findall(part) for i in self.encode_word(word.encode("utf-8", "replace"))]
+        """Token ids of a part of a text."""
+        return self.encode_parts([part])[0].tolist()
 
-    def encode_text(self, text: str | None) -> np.ndarray:
-        """Token ids of a whole text; null is an empty text."""
-        parts = split_at_spaces(text) if text else []
+    def encode_texts(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Token ids of whole texts; null is an empty text."""
+        split = [split_at_spaces(text) if text else [] for text in texts]
         if self.characters > CHARACTERS_KEPT:
             self.known.clear()
             self.characters = 0
-        for part in set(parts).difference(self.known):
-            self.known[part] = array("i", self.encode_part(part)).tobytes()
-            self.characters += len(part)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32)
+        new = [*set().union(*split).difference(self.known)]
+        ids, sizes = self.encode_parts(new)
+        data, ends = ids.astype(np.int32).tobytes(), [0, *(4 * np.cumsum(sizes)).tolist()]
+        self.known.update(zip(new, (data[a:b] for a, b in zip(ends, ends[1:]))))
+        self.characters += sum(map(len, new))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32) for parts in split]
 
 
 def text_pieces(ids: Iterable[int], bytes_of: list[bytes]) -> Iterator[str]:
@@ -226,7 +296,7 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token
         transducer = shared.value  # the tasks of a worker share what it remembers
 
         def compute(batch: pa.RecordBatch) -> list:
-            return [list_array([transducer.encode_text(value.as_py()) for value in batch.column(text)])]
+            return [list_array(transducer.encode_texts(batch.column(text).to_pylist()))]
 
         return compute
 
@@ -245,10 +315,13 @@ def decode(df: DataFrame, ranks_path: str, ids: str = "token_ids", decoded: str
     shared = df.sparkSession.sparkContext.broadcast(bytes_of)  # bounded by the vocabulary
 
     def start():
-        tokens = shared.value
+        tokens = pa.array(shared.value, pa.binary())
 
         def compute(batch: pa.RecordBatch) -> list:
-            return [["".join(text_pieces(row.as_py() or (), tokens)) for row in batch.column(ids)]]
+            rows = batch.column(ids)
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(rows), 0).to_pylist()])
+            parts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens.take(rows.flatten()))
+            return [[joined.decode("utf-8", "replace") for joined in pc.binary_join(parts, b"").to_pylist()]]
 
         return compute
 

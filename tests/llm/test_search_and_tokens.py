@@ -166,3 +166,13 @@ def test_digests_of_byte_tokens(spark, tmp_path):
     assert rows[0]["ids_sha256"] == hashlib.sha256(b"".join(i.to_bytes(4, "little") for i in ids)).hexdigest()
     assert rows[0]["decoded_sha256"] == hashlib.sha256(b"Hello world").hexdigest()
     assert (rows[1]["n_tokens"], rows[1]["ids_sha256"]) == (0, hashlib.sha256(b"").hexdigest())
+
+
+def test_words_are_encoded_together():
+    ranks = {bytes([c]): i for i, c in enumerate(b"abc")} | {b"ab": 3, b"bc": 4, b"abc": 5, b"aa": 6, b"aab": 7}
+    transducer = byte_bpe.Transducer(ranks)
+    words = [b"abcab", b"aaab", b"c", b"", b"aab", b"ab" * 50, b"bcbca"]
+    ids, owner = transducer.encode_words(words)
+    assert [ids[owner == i].tolist() for i in range(len(words))] == [
+        [5, 3], [6, 3], [2], [], [7], [3] * 50, [4, 4, 0]]
+    assert len(transducer.states) < 10  # only the long word is read byte by byte

@@ -9,8 +9,8 @@ of the vocabularies stand for each other.
 from __future__ import annotations
 
 import re
-from array import array
-from itertools import accumulate
+from collections.abc import Iterator
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from ledgerflow.llm.arrow import add_columns, list_array
 from ledgerflow.llm.byte_bpe import Transducer, read_merges, split_at_spaces
 from ledgerflow.llm.words import BLOCK_BYTES
 
-#: Tokens on the left and on the right, groups, and links as 64-bit integers.
+#: Tokens on the left and on the right, groups, each followed by a semicolon within words, and links as 64-bit integers.
 Aligned = tuple[int, int, str, bytes]
 #: Characters of aligned words that a worker remembers before it starts anew.
 CHARACTERS_KEPT = 1 << 20
@@ -38,13 +38,6 @@ def piece_bytes(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
             for i, name in enumerate(names)]
 
 
-def common_ends(left: list[bytes], right: list[bytes]) -> list[tuple[int, int]]:
-    """For every byte at which a token of both sides ends: how many tokens of each side end by then."""
-    left_at = dict(zip(accumulate(map(len, left)), range(1, len(left) + 1)))
-    right_at = dict(zip(accumulate(map(len, right)), range(1, len(right) + 1)))
-    return [(left_at[end], right_at[end]) for end in sorted(left_at.keys() & right_at.keys())]
-
-
 class Aligner:
     """Aligns texts, and remembers the words between two spaces that it has aligned."""
 
@@ -55,39 +48,58 @@ class Aligner:
         self.space = [self.right.piece_to_id("▁")]
         #: Pieces with a space behind another character may join two words; texts are then aligned whole.
         self.split = (lambda text: [text]) if any(re.search(rb"\S ", p) for p in self.right_bytes) else split_at_spaces
+        #: Ids as text, followed by what comes after them: another one, the right side, the next group.
+        self.size = max(*left.bytes_of, len(self.right_bytes)) + 1
+        self.names = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(self.size)])
+        self.left_length, self.right_length = np.zeros(self.size, np.int64), np.array([*map(len, self.right_bytes)])
+        self.left_length[[*left.bytes_of]] = [*map(len, left.bytes_of.values())]
         self.known: dict[str, Aligned | None] = {}
         self.characters = 0
 
-    def _align(self, word: str, right: list[int]) -> Aligned | None:
-        """``word`` begins with a space; None if one side does not give its bytes back."""
-        left = self.left.encode_part(word)
-        left_parts, right_parts = [self.left.bytes_of[i] for i in left], [self.right_bytes[i] for i in right]
-        if not b"".join(left_parts) == b"".join(right_parts) == word.encode("utf-8", "replace"):
-            return None
-        groups, links, i, j = [], [], 0, 0
-        left_names, right_names = [*map(str, left)], [*map(str, right)]
-        for next_i, next_j in common_ends(left_parts, right_parts):
-            groups.append(f"{','.join(left_names[i:next_i])}|{','.join(right_names[j:next_j])}")
-            links.append(left[next_i - 1] << 32 | right[next_j - 1])
-            i, j = next_i, next_j
-        return len(left), len(right), ";".join(groups), array("q", links).tobytes()
-
-    def align(self, text: str | None) -> Aligned:
-        """Numbers of tokens, groups and links of a whole text."""
-        words = self.split(" " + text) if text else []
+    def _align(self, words: list[str], pieces: list[list[int]]) -> Iterator[Aligned]:
+        """Align words that begin with a space and whose ``pieces`` give their bytes back."""
+        left, n_left = self.left.encode_parts(words)
+        right, n_right = np.fromiter(chain.from_iterable(pieces), np.int64), np.array([*map(len, pieces)], np.int64)
+        # Both sides cover the same bytes, so one count of bytes runs through all words.
+        _, i, j = np.intersect1d(np.cumsum(self.left_length[left]), np.cumsum(self.right_length[right]),
+                                 assume_unique=True, return_indices=True)
+        links = (left[i] << 32 | right[j]).tobytes()
+        # A group's tokens on the left stand behind the right ones of earlier groups, and those on the right behind both.
+        left_place = np.arange(len(left)) + np.repeat(np.append(0, j + 1)[:-1], np.diff(i, prepend=-1))
+        right_place = np.arange(len(right)) + np.repeat(i + 1, np.diff(j, prepend=-1))
+        named = np.zeros(len(left) + len(right), np.int64)
+        named[left_place], named[right_place] = left, right
+        named[left_place[i]] += self.size
+        named[right_place[j]] += 2 * self.size
+        ends = np.cumsum(np.append(0, n_left + n_right))
+        groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), self.names.take(pa.array(named))), "")
+        link_ends = 8 * np.searchsorted(i, np.cumsum(np.append(0, n_left)))
+        return zip(n_left.tolist(), n_right.tolist(), groups.to_pylist(),
+                   (links[a:b] for a, b in pairwise(link_ends.tolist())))
+
+    def align(self, texts: list[str | None]) -> list[Aligned]:
+        """Numbers of tokens, groups and links of whole texts."""
+        split = [self.split(" " + text) if text else [] for text in texts]
         if self.characters > CHARACTERS_KEPT:
             self.known.clear()
             self.characters = 0
-        new = [*set(words).difference(self.known)]
+        new = [*set().union(*split).difference(self.known)]
         self.characters += sum(map(len, new))
         # The piece tokenizer puts the leading space back, but for an empty text.
-        pieces = (ids or self.space for ids in self.right.encode([word[1:] for word in new], num_threads=1))
-        self.known.update(zip(new, map(self._align, new, pieces)))
-        found = [*map(self.known.__getitem__, words)]
+        pieces = [ids or self.space for ids in self.right.encode([word[1:] for word in new], num_threads=1)]
+        same = [b"".join(map(self.right_bytes.__getitem__, ids)) == word.encode("utf-8", "replace")
+                for word, ids in zip(new, pieces)]
+        self.known.update(dict.fromkeys(new))
+        kept = [*compress(new, same)]
+        self.known.update(zip(kept, self._align(kept, [*compress(pieces, same)])))
+        return [self._joined([*map(self.known.__getitem__, words)]) for words in split]
+
+    @staticmethod
+    def _joined(found: list[Aligned | None]) -> Aligned:
         if not found or None in found:
             return 0, 0, "", b""
         left, right, groups, links = zip(*found)
-        return sum(left), sum(right), ";".join(groups), b"".join(links)
+        return sum(left), sum(right), "".join(groups)[:-1], b"".join(links)
 
 
 def align(docs: DataFrame, byte_vocabulary: str, piece_model: str, text: str = "text") -> DataFrame:
@@ -110,7 +122,7 @@ def align(docs: DataFrame, byte_vocabulary: str, piece_model: str, text: str = "
         aligner = Aligner(encoder.value, pieces.value)
 
         def compute(batch: pa.RecordBatch) -> list:
-            left, right, groups, links = zip(*(aligner.align(value.as_py()) for value in batch.column(text)))
+            left, right, groups, links = zip(*aligner.align(batch.column(text).to_pylist()))
             return [[*left], [*right], [*groups], list_array([np.frombuffer(x, np.int64) for x in links])]
 
         return compute

@@ -252,10 +252,6 @@ class Transducer:
         part = np.repeat(np.arange(len(parts)), [*map(len, words)])
         return ids, np.bincount(part[word], minlength=len(parts))
 
-    def encode_part(self, part: str) -> list[int]:
-        """Token ids of a part of a text."""
-        return self.encode_parts([part])[0].tolist()
-
     def encode_texts(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of whole texts; null is an empty text."""
         split = [split_at_spaces(text) if text else [] for text in texts]

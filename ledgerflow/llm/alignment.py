@@ -169,5 +169,5 @@ def weigh_links(aligned: DataFrame, counts: DataFrame, pairs_at_once: int = PAIR
 
             return compute
 
-        weighed = add_columns(weighed, "count_sum long, n_best long", start)
+        weighed = add_columns(weighed, "count_sum long, n_best long", start, batch_bytes=BLOCK_BYTES)
     return weighed

@@ -159,6 +159,19 @@ def test_link_counts_are_looked_up_in_parts(spark):
     assert alignment.weigh_links(aligned.limit(0), counts.limit(0)).count() == 0
 
 
+def test_links_are_weighed_in_bounded_batches(spark, monkeypatch):
+    sizes = []
+
+    def add_columns(df, columns, start, batch_bytes=None):
+        sizes.append(batch_bytes)
+        return df
+
+    monkeypatch.setattr(alignment, "add_columns", add_columns)
+    counts = spark.createDataFrame([(1, 2, True)], "link long, count long, best boolean")
+    alignment.weigh_links(spark.range(1), counts)
+    assert sizes == [alignment.BLOCK_BYTES]
+
+
 def test_digests_of_byte_tokens(spark, tmp_path):
     frame(spark, ["Hello world", None]).write.parquet(str(tmp_path / "documents.parquet"))
     rows = {r["doc_id"]: r for r in queries.document_byte_tokens(spark, str(tmp_path)).collect()}

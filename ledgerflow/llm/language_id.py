@@ -29,7 +29,9 @@ UNKNOWN = 1e-7
 #: Expected uses that every piece has in every language before any text is seen.
 PRIOR_USES = 0.05
 #: Scored words that a worker process keeps, across its tasks, before it forgets them.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 200_000
+#: Bytes of texts whose words are scored at once.
+BLOCK_BYTES = 1 << 20
 
 
 def sentencepiece_pieces(path: str) -> list[str]:
@@ -241,7 +243,7 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text", language:
         def compute(batch: pa.RecordBatch) -> list:
             best, shares = [], []
             column = batch.column(text)
-            for first, last in text_blocks(column):
+            for first, last in text_blocks(column, BLOCK_BYTES):
                 texts = [words_of(t) for t in column[first:last].to_pylist()]
                 index, table = current.known(set(chain.from_iterable(texts)))
                 for words in texts:

@@ -74,6 +74,12 @@ def test_tokens_equal_the_public_library(spark):
         assert r["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_scored_words_are_forgotten_in_time():
+    model = language_id.LanguageModel(["a", "b"], ["x"])
+    model.known({f"{i:b}".translate({48: "a", 49: "b"}) for i in range(250_000)})
+    assert len(model.known({"ab"})[0]) == 1
+
+
 @pytest.mark.parametrize("words_at_once", [10**6, 20])
 def test_passages_equal_window_search(spark, words_at_once):
     rnd = random.Random(3)

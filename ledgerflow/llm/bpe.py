@@ -1,9 +1,10 @@
 """Byte-pair encoding and decoding with a public vocabulary file.
 
-The words of a batch are merged together.  An index maps every pair that the
-vocabulary can merge to all its positions; the pair of the lowest rank is
-taken from a heap, merged at all its positions, and the neighbouring pairs
-that this creates enter the index.  Words met before come from a cache.
+The words of a batch are merged together, as arrays.  Rounds of merges grow with
+a word's length, so long words go another way: an index maps every pair that the
+vocabulary can merge to all its positions; the pair of the lowest rank is taken
+from a heap, merged at all its positions, and the neighbouring pairs that this
+creates enter the index.  What stood between two spaces before is remembered.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,22 +20,11 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from ledgerflow.llm.arrow import add_columns
-from ledgerflow.llm.words import text_blocks
+from ledgerflow.llm.arrow import add_columns, list_array
+from ledgerflow.llm.byte_bpe import CHARACTERS_KEPT, SHORT_WORD, PairRanks, byte_characters
+from ledgerflow.llm.words import BLOCK_BYTES
 
 WORD_END = "</w>"
-#: Words cached by a task before the cache is emptied.
-CACHED_WORDS = 1 << 19
-
-
-def byte_characters() -> dict[int, str]:
-    """The printable character that stands for each byte in byte-level vocabularies.
-
-    Printable Latin-1 bytes stand for themselves, the others for the characters from 256 on.
-    """
-    own = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = [b for b in range(256) if b not in own]
-    return {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
 class Vocabulary:
@@ -55,16 +45,17 @@ class Vocabulary:
         for pair in spec["model"]["merges"]:
             left, right = pair if isinstance(pair, list) else pair.split(" ")
             self.merges.append((ids[left], ids[right], ids[left + right]))
+        self.rank_of = {(a, b): rank for rank, (a, b, _) in enumerate(self.merges)}
         self.special = special
         self.pattern = next(t["pattern"]["Regex"] for t in spec["pre_tokenizer"]["pretokenizers"]
                             if t["type"] == "Split")
 
-    def encode_words(self, words: list[str], rank_of: dict[tuple[int, int], int]) -> list[list[int]]:
-        """Token ids of each word."""
+    def encode_long_words(self, words: list[bytes]) -> list[list[int]]:
+        """Token ids of each word, in a time that hardly depends on how the bytes are spread over words."""
+        rank_of = self.rank_of
         symbols: list[int] = []
         starts = []
-        for word in words:
-            data = word.encode("utf-8", "replace")
+        for data in words:
             starts.append(len(symbols))
             symbols.extend([self.inner[b] for b in data[:-1]])
             symbols.append(self.final[data[-1]])
@@ -113,6 +104,62 @@ def normalise(text: str) -> str:
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
+class Encoder:
+    """Encodes texts, and remembers what it has met between two spaces."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self.pairs = PairRanks([(a, b, rank, vocabulary.merges[rank][2]) for (a, b), rank in vocabulary.rank_of.items()])
+        self.inner, self.final = np.array(vocabulary.inner), np.array(vocabulary.final)
+        self.find = regex.compile(vocabulary.pattern).findall
+        self.split = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")").split
+        self.known: dict[str, bytes] = {}
+        self.characters = 0
+
+    def words_of(self, part: str) -> list[str]:
+        """The words and special tokens of a part of a text."""
+        if not any(mark in part for mark in self.vocabulary.special):
+            return self.find(normalise(part))
+        parts = self.split(part)  # every second one is a special token
+        return [w for i, own in enumerate(parts) for w in ([own] if i % 2 else self.find(normalise(own)))]
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all words, one after another, and the number of each id's word."""
+        special = self.vocabulary.special
+        data = [b"" if word in special else word.encode("utf-8", "replace") for word in words]
+        long = [i for i, word in enumerate(data) if len(word) > SHORT_WORD]
+        ready = dict(zip(long, self.vocabulary.encode_long_words([data[i] for i in long])))
+        ready |= {i: [special[word]] for i, word in enumerate(words) if word in special}
+        short = [b"" if i in ready else word for i, word in enumerate(data)]
+        sizes = np.array([*map(len, short)], np.int64)
+        letters = np.frombuffer(b"".join(short), np.uint8)
+        tokens = self.inner[letters]
+        last = np.cumsum(sizes)[sizes > 0] - 1
+        tokens[last] = self.final[letters[last]]
+        done = [self.pairs.merge(tokens, np.repeat(np.arange(len(words)), sizes)),
+                *((np.full(len(ids), i), np.array(ids, np.int64)) for i, ids in ready.items())]
+        owner, tokens = map(np.concatenate, zip(*done))
+        order = np.argsort(owner, kind="stable")
+        return tokens[order], owner[order]
+
+    def encode_texts(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Token ids of whole texts; null is an empty text."""
+        split = [text.split(" ") if text else [] for text in texts]  # no word or special token has a space
+        if self.characters > CHARACTERS_KEPT:
+            self.known.clear()
+            self.characters = 0
+        new = [*set().union(*split).difference(self.known)]
+        self.characters += sum(map(len, new))
+        words = [self.words_of(part) for part in new]
+        distinct = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(words)))}
+        ids, owner = self.encode_words([*distinct])
+        data = ids.astype(np.int32).tobytes()
+        ends = (4 * np.searchsorted(owner, np.arange(len(distinct) + 1))).tolist()
+        tokens = [data[a:b] for a, b in pairwise(ends)]
+        self.known.update(zip(new, (b"".join([tokens[distinct[word]] for word in own]) for own in words)))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32) for parts in split]
+
+
 def encode(df: DataFrame, vocabulary_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add the token ids of every whole text as array<int> column ``ids``.
 
@@ -120,45 +167,17 @@ def encode(df: DataFrame, vocabulary_path: str, text: str = "text", ids: str = "
     Strings of special tokens inside a text become those tokens.  No start or
     end token is added, and nothing is cut or padded.
     """
-    shared = df.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_path))  # bounded by the vocabulary
+    shared = df.sparkSession.sparkContext.broadcast(Encoder(Vocabulary(vocabulary_path)))  # bounded by the vocabulary
 
     def start():
-        vocabulary = shared.value
-        rank_of = {(a, b): rank for rank, (a, b, _) in enumerate(vocabulary.merges)}
-        find = regex.compile(vocabulary.pattern).findall
-        split = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")").split
-        marks = tuple(vocabulary.special)
-        cache: dict[str, list[int]] = {}
-
-        def words_of(value: str | None) -> list[str]:
-            if not value:
-                return []
-            if not any(mark in value for mark in marks):
-                return find(normalise(value))
-            parts = split(value)  # every second part is a special token
-            return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else find(normalise(part)))]
+        encoder = shared.value  # the tasks of a worker share what it remembers
 
         def compute(batch: pa.RecordBatch) -> list:
-            out, sizes = [], []
-            column = batch.column(text)
-            for first, last in text_blocks(column):
-                texts = [words_of(x) for x in column[first:last].to_pylist()]
-                if len(cache) > CACHED_WORDS:
-                    cache.clear()
-                if not cache:
-                    cache.update({mark: [number] for mark, number in vocabulary.special.items()})
-                new = [w for w in set(chain.from_iterable(texts)) if w not in cache]
-                cache.update(zip(new, vocabulary.encode_words(new, rank_of)) if new else ())
-                for words in texts:
-                    found = np.fromiter(chain.from_iterable(map(cache.__getitem__, words)), np.int32)
-                    out.append(found)
-                    sizes.append(len(found))
-            offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-            return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(out or [np.zeros(0, np.int32)])))]
+            return [list_array(encoder.encode_texts(batch.column(text).to_pylist()))]
 
         return compute
 
-    return add_columns(df, f"`{ids}` array<int>", start)
+    return add_columns(df, f"`{ids}` array<int>", start, batch_bytes=BLOCK_BYTES)
 
 
 def decode(df: DataFrame, vocabulary_path: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:

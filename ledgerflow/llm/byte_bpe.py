@@ -28,7 +28,6 @@ import regex
 from pyspark.sql import DataFrame
 
 from ledgerflow.llm.arrow import add_columns, list_array
-from ledgerflow.llm.bpe import byte_characters
 from ledgerflow.llm.words import BLOCK_BYTES
 
 #: The published pattern that splits a text into words, each of which is encoded by itself.
@@ -46,6 +45,16 @@ UNMERGED = (1 << 31) - 1
 SHORT_WORD = 64
 
 
+def byte_characters() -> dict[int, str]:
+    """The printable character that stands for each byte in byte-level vocabularies.
+
+    Printable Latin-1 bytes stand for themselves, the others for the characters from 256 on.
+    """
+    own = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in own]
+    return {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token ids by byte string from a file of lines ``<base64> <id>``."""
     with open(path, "rb") as file:
@@ -67,12 +76,8 @@ def read_merges(path: str) -> tuple[dict[bytes, int], dict[tuple[bytes, bytes],
 class PairRanks:
     """The rank of every pair of tokens that merges, and the token that it becomes."""
 
-    def __init__(self, ranks: dict[bytes, int], merges: dict[tuple[bytes, bytes], int] | None):
-        if merges is None:
-            pairs = [(ranks[token[:i]], ranks[token[i:]], number, number) for token, number in ranks.items()
-                     for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
-        else:
-            pairs = [(ranks[a], ranks[b], rank, ranks[a + b]) for (a, b), rank in merges.items()]
+    def __init__(self, pairs: list[tuple[int, int, int, int]]):
+        """``pairs`` are (left token, right token, rank, merged token)."""
         left, right, self.rank, merged = np.array(pairs, np.int64).reshape(-1, 4).T
         self.places = pd.Index(left << 32 | right)
         self.rank = np.append(self.rank, UNMERGED)  # found at -1, the place of unknown pairs
@@ -85,6 +90,30 @@ class PairRanks:
         found = self.rank[self.places.get_indexer(tokens[at] << 32 | tokens[after])]
         return np.where((after > at) & (words[after] == words[at]), found, UNMERGED)
 
+    def merge(self, tokens: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge the tokens of many words until none can merge, and return each one's word number and itself.
+
+        The tokens of a word stay in order, but words may change places.
+        """
+        done = [(owner[:0], tokens[:0])]
+        ranks = self.of(tokens, owner, np.arange(len(tokens)))
+        while len(tokens):
+            first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            # The lowest rank of each word and its place; of equal ranks the leftmost.
+            least = np.minimum.reduceat(ranks << 32 | np.arange(len(tokens)), first)
+            merging = least >> 32 != UNMERGED
+            at = least[merging] & 0xFFFFFFFF
+            tokens[at] = self.merged[least[merging] >> 32]
+            stay = np.repeat(merging, np.diff(np.append(first, len(tokens))))
+            done.append((owner[~stay], tokens[~stay]))
+            stay[at + 1] = False
+            at = (np.cumsum(stay) - 1)[at]
+            tokens, owner, ranks = tokens[stay], owner[stay], ranks[stay]
+            for changed in (at, np.maximum(at - 1, 0)):
+                ranks[changed] = self.of(tokens, owner, changed)
+        owner, tokens = map(np.concatenate, zip(*done))
+        return owner, tokens
+
 
 class Transducer:
     """Encodes words and texts, and remembers the words.
@@ -97,7 +126,12 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int], merges: dict[tuple[bytes, bytes], int] | None = None):
         self.ranks = ranks
         self.merges = merges
-        self.pairs = PairRanks(ranks, merges)
+        if merges is None:
+            pairs = [(ranks[token[:i]], ranks[token[i:]], number, number) for token, number in ranks.items()
+                     for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
+        else:
+            pairs = [(ranks[a], ranks[b], rank, ranks[a + b]) for (a, b), rank in merges.items()]
+        self.pairs = PairRanks(pairs)
         self.of_byte = np.array([ranks.get(bytes([b]), -1) for b in range(256)])
         self.bytes_of = {number: token for token, number in ranks.items()}
         #: The tree of all tokens' bytes: child node by 256 * node + byte, and the token that ends in a node.
@@ -226,21 +260,7 @@ class Transducer:
         short = [b"" if i in ready else word for i, word in enumerate(words)]
         tokens = self.of_byte[np.frombuffer(b"".join(short), np.uint8)]
         owner = np.repeat(np.arange(len(words)), [*map(len, short)])
-        ranks = self.pairs.of(tokens, owner, np.arange(len(tokens)))
-        while len(tokens):
-            first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-            # The lowest rank of each word and its place; of equal ranks the leftmost.
-            least = np.minimum.reduceat(ranks << 32 | np.arange(len(tokens)), first)
-            merging = least >> 32 != UNMERGED
-            at = least[merging] & 0xFFFFFFFF
-            tokens[at] = self.pairs.merged[least[merging] >> 32]
-            stay = np.repeat(merging, np.diff(np.append(first, len(tokens))))
-            done.append((owner[~stay], tokens[~stay]))
-            stay[at + 1] = False
-            at = (np.cumsum(stay) - 1)[at]
-            tokens, owner, ranks = tokens[stay], owner[stay], ranks[stay]
-            for changed in (at, np.maximum(at - 1, 0)):
-                ranks[changed] = self.pairs.of(tokens, owner, changed)
+        done.append(self.pairs.merge(tokens, owner))
         owner, tokens = map(np.concatenate, zip(*done))
         order = np.argsort(owner, kind="stable")
         return tokens[order], owner[order]

@@ -74,6 +74,16 @@ def test_tokens_equal_the_public_library(spark):
         assert r["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_tokens_between_spaces_are_remembered(monkeypatch):
+    encoder = bpe.Encoder(bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    texts = ["hello  world's <|endoftext|>x " + "ab" * 50, None, "", "World hello"]
+    first = [ids.tolist() for ids in encoder.encode_texts(texts)]
+    asked = []
+    monkeypatch.setattr(encoder, "words_of", lambda part: asked.append(part) or [])
+    assert [ids.tolist() for ids in encoder.encode_texts(texts)] == first and first[1:3] == [[], []]
+    assert asked == []
+
+
 def test_scored_words_are_forgotten_in_time():
     model = language_id.LanguageModel(["a", "b"], ["x"])
     model.known({f"{i:b}".translate({48: "a", 49: "b"}) for i in range(250_000)})

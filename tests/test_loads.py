@@ -81,3 +81,23 @@ def test_partitioned_tables_have_few_files(spark):
     df = spark.range(0, 4000, 1, 16).select((F.col("id") % 4).alias("part"), "id")
     path = store.write_version(df, scratch_path(spark, "few-files"), "t", ["part"])
     assert len(spark.read.parquet(path).inputFiles()) == 4
+
+
+def test_many_runs_share_files(spark):
+    rows = spark.range(0, 400, 1, 8).select(F.col("id").cast("string").alias("run_id"), "id")
+    target = scratch_path(spark, "many-runs")
+    assert store.append_runs(rows, target, "t").count() == 400
+    stored = store.read_runs(spark, target, "t", rows.schema)
+    assert len(stored.inputFiles()) <= store.RUN_PARTITIONS
+    assert stored.exceptAll(rows).isEmpty() and stored.count() == 400
+
+
+def test_runs_in_folders_of_their_own_can_still_be_read(spark):
+    rows = spark.createDataFrame([("007", 1), ("8", 3)], "run_id string, v int")
+    target = scratch_path(spark, "own-folders")
+    rows.write.partitionBy("run_id").parquet(f"{target}/t/v-1")
+    rows.groupBy("run_id").count().select("run_id", F.col("count").alias("rows_written"), F.lit(f"{target}/t/v-1").alias(
+        "path")).write.parquet(f"{target}/t_log")
+    store.append_runs(rows.union(spark.createDataFrame([("9", 4)], rows.schema)), target, "t")
+    assert {tuple(r) for r in store.read_runs(spark, target, "t", rows.schema).collect()} == {
+        ("007", 1), ("8", 3), ("9", 4)}

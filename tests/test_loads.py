@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import Window
@@ -83,6 +84,36 @@ def test_partitioned_tables_have_few_files(spark):
     assert len(spark.read.parquet(path).inputFiles()) == 4
 
 
+def test_independent_jobs_run_at_once_and_finished_tables_stay(spark):
+    both = threading.Barrier(2)  # no one passes before two jobs wait
+
+    def table():
+        both.wait(60)
+        return spark.range(3)
+
+    def broken():
+        both.wait(60)
+        raise ValueError("no such table")
+
+    target = scratch_path(spark, "side-by-side")
+    load = store.LoadProgress(spark, target, "one")
+    with pytest.raises(ValueError):
+        load.write_all({"a": table, "b": broken})
+    again = store.LoadProgress(spark, target, "one")
+    assert again.versions == load.versions and set(again.versions) == {"a"}
+
+
+def test_a_paused_load_leaves_other_jobs_to_the_next_call(spark):
+    ran, target = [], scratch_path(spark, "paused-load")
+    tables = {name: lambda: spark.range(3) for name in "abc"}
+    with pytest.raises(store.Paused):
+        store.LoadProgress(spark, target, "one", max_writes=2).write_all(tables, meanwhile={"log": lambda: ran.append(1)})
+    load = store.LoadProgress(spark, target, "one", max_writes=1)
+    assert set(load.versions) == {"a", "b"} and not ran
+    load.write_all(tables, meanwhile={"log": lambda: ran.append(1)})
+    assert set(load.versions) == {"a", "b", "c"} and ran == [1]
+
+
 def test_many_runs_share_files(spark):
     rows = spark.range(0, 400, 1, 8).select(F.col("id").cast("string").alias("run_id"), "id")
     target = scratch_path(spark, "many-runs")
